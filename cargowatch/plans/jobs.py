@@ -10,9 +10,10 @@ uses for the close of 2025.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargowatch.model import Tables
-from cargowatch.operators import reports
+from cargowatch.operators import alerts, devices, quality, reports, tracking, validation
 from cargowatch.session import use_utc
 
 REPORT_AS_OF = "2026-01-01 00:00:00"
@@ -79,3 +80,112 @@ def monthly_report(spark: SparkSession, root: str, month: str = REPORT_MONTH, as
 
 def company_quick_stats(spark: SparkSession, root: str, as_of: str = MIDDAY_AS_OF) -> DataFrame:
     return reports.company_quick_stats(open_tables(spark, root), as_of)
+
+
+# Tracking and alerts ------------------------------------------------------
+
+def active_shipments_with_location(spark: SparkSession, root: str) -> DataFrame:
+    return tracking.active_shipments_with_location(open_tables(spark, root))
+
+
+def shipment_routes(spark: SparkSession, root: str) -> DataFrame:
+    return tracking.shipment_routes(open_tables(spark, root))
+
+
+def current_truck_positions(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return tracking.current_truck_positions(open_tables(spark, root), as_of)
+
+
+def geofence_violations(spark: SparkSession, root: str) -> DataFrame:
+    return tracking.geofence_violations(open_tables(spark, root))
+
+
+def alert_feed(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return alerts.alerts(open_tables(spark, root), as_of)
+
+
+def critical_alerts(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return alerts.critical_alerts(open_tables(spark, root), as_of)
+
+
+# Devices ------------------------------------------------------------------
+
+def device_status(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return devices.device_status(open_tables(spark, root), as_of)
+
+
+def failed_auth_devices(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return devices.failed_auth_devices(open_tables(spark, root), as_of)
+
+
+def device_activity(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return devices.device_activity(open_tables(spark, root), as_of)
+
+
+def recent_device_logs(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    return devices.recent_device_logs(open_tables(spark, root), limit)
+
+
+# Quality ------------------------------------------------------------------
+
+def integrity_report(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return quality.integrity_report(open_tables(spark, root), as_of)
+
+
+def table_census(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_census(open_tables(spark, root))
+
+
+def operations_snapshot(spark: SparkSession, root: str, as_of: str = MIDDAY_AS_OF) -> DataFrame:
+    return quality.operations_snapshot(open_tables(spark, root), as_of)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_violations(open_tables(spark, root))
+
+
+def price_items(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_items(open_tables(spark, root).shipment_items).select("id", "total_value")
+
+
+def first_owner(t: Tables) -> str | None:
+    """The smallest owner id: the tenant the scoped jobs report for when none is named."""
+    return t.companies.agg(F.min("owner_id")).first()[0]
+
+
+def tenant_scope(spark: SparkSession, root: str, owner_id: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    return quality.tenant_scope(t, owner_id if owner_id is not None else first_owner(t))
+
+
+def tenant_delivery_performance(spark: SparkSession, root: str, owner_id: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    owner = owner_id if owner_id is not None else first_owner(t)
+    return quality.restrict_to_owner(reports.delivery_performance(t), t, owner)
+
+
+# Request validation -------------------------------------------------------
+
+def payload_parsing(spark: SparkSession, root: str) -> DataFrame:
+    parsed = validation.parse_payloads(open_tables(spark, root).api_requests)
+    return parsed.select("request_id", "kind", "parse_ok", *validation.GPS_READINGS, "rfid_tag", "scan_time")
+
+
+def validate_gps_payloads(spark: SparkSession, root: str) -> DataFrame:
+    checked = validation.validate_gps(open_tables(spark, root).api_requests)
+    return checked.select("request_id", "is_valid", validation.error_fields().alias("error_fields"))
+
+
+def validate_scan_payloads(spark: SparkSession, root: str) -> DataFrame:
+    checked = validation.validate_scans(open_tables(spark, root).api_requests)
+    return checked.select("request_id", "is_valid", validation.error_fields().alias("error_fields"))
+
+
+def validate_shipment_requests(spark: SparkSession, root: str) -> DataFrame:
+    checked = validation.validate_shipment_requests(open_tables(spark, root).api_requests)
+    return checked.select("request_id", "is_valid", validation.error_fields().alias("error_fields"), "unit_defaults")
+
+
+def validate_device_requests(spark: SparkSession, root: str) -> DataFrame:
+    checked = validation.validate_device_requests(open_tables(spark, root).api_requests)
+    return checked.select("request_id", "kind", "is_valid", validation.error_fields().alias("error_fields"))
