@@ -8,6 +8,8 @@ from cargowatch.functions.columns import (
     percent_2dp,
     round_half_up_quotient,
     sorted_distinct_keep_null,
+    stable_uuid,
+    arrival_order,
 )
 
 __all__ = [
@@ -18,4 +20,6 @@ __all__ = [
     "percent_2dp",
     "round_half_up_quotient",
     "sorted_distinct_keep_null",
+    "stable_uuid",
+    "arrival_order",
 ]

@@ -73,3 +73,17 @@ def sorted_distinct_keep_null(col: Column) -> Column:
     values = F.array_sort(F.collect_set(col))
     has_null = F.max(col.isNull().cast("int")) == 1
     return F.when(has_null, F.concat(values, F.array(F.lit(None).cast("string")))).otherwise(values)
+
+
+def stable_uuid(*cols: Column) -> Column:
+    """A UUID-shaped id derived from natural-key columns, so a rerun yields the same id."""
+    h = F.sha2(F.concat_ws("|", *[c.cast("string") for c in cols]), 256)
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4),
+        F.substring(h, 21, 12),
+    )
+
+
+def arrival_order() -> Column:
+    """The order in which requests apply: receipt time, then request id."""
+    return F.struct(F.col("received_at"), F.col("request_id"))

@@ -500,3 +500,50 @@ def company_quick_stats(t: Tables, as_of) -> DataFrame:
         F.coalesce("deliveries_today", zero).alias("deliveries_today"),
         F.coalesce("pending_issues", zero).alias("pending_issues"),
     )
+
+
+def shipment_status_documents(t: Tables) -> DataFrame:
+    """Per shipment, its real-time status document as nested records.
+
+    Whole shipment, company, truck and destination rows; the manifest lines as
+    an array sorted by line id (NULL when there are none); and the latest
+    position {lat, lng, timestamp}, NULL when never pinged.
+    """
+    from cargowatch.operators.tracking import latest_ping
+
+    def whole(df: DataFrame, name: str, key: str) -> DataFrame:
+        return df.select(F.col("id").alias(key), F.struct(*df.columns).alias(name))
+
+    items = t.shipment_items.groupBy("shipment_id").agg(
+        F.array_sort(F.collect_list(F.struct(*t.shipment_items.columns))).alias("items")
+    )
+    latest = latest_ping(t.gps_tracking, "shipment_id", ["latitude", "longitude", "timestamp"]).select(
+        "shipment_id",
+        F.struct(
+            F.col("latest.latitude").alias("lat"), F.col("latest.longitude").alias("lng"),
+            F.col("latest.timestamp").alias("timestamp"),
+        ).alias("latest_location"),
+    )
+    s = t.shipments
+    out = (
+        s.select(F.col("id").alias("shipment_id"), "company_id", "truck_id", "destination_id",
+                 F.struct(*s.columns).alias("shipment_details"))
+        .join(whole(t.companies, "company", "company_id"), "company_id", "left")
+        .join(whole(t.trucks, "truck", "truck_id"), "truck_id", "left")
+        .join(whole(t.rfid_destinations, "destination", "destination_id"), "destination_id", "left")
+        .join(items, "shipment_id", "left")
+        .join(latest, "shipment_id", "left")
+    )
+    return out.select("shipment_id", "shipment_details", "company", "truck", "destination", "items", "latest_location")
+
+
+def shipment_status_json(t: Tables) -> DataFrame:
+    """The status documents flattened to one JSON text per part, for export and comparison."""
+    docs = shipment_status_documents(t)
+    from cargowatch.sources.sinks import JSON_OPTIONS
+
+    return docs.select(
+        "shipment_id",
+        *[F.to_json(F.col(c), JSON_OPTIONS).alias(c)
+          for c in ("shipment_details", "company", "truck", "destination", "items", "latest_location")],
+    )

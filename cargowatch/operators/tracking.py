@@ -216,15 +216,13 @@ def latest_positions(pings: DataFrame) -> DataFrame:
     )
 
 
-def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600) -> DataFrame:
-    """Silences longer than ``gap_minutes`` between consecutive pings of a shipment.
-
-    Consecutive means ordered by (timestamp, id).  To keep a hot shipment from
-    landing in one task, pings are windowed per (shipment, time bucket); the
-    first ping of each bucket then finds its predecessor through a small
-    per-bucket summary (one row per shipment and bucket).  After a shipment's
-    last ping a trailing row with ``silent_until`` NULL is raised when the
-    newest ping of the whole input is more than the gap later.
+def gap_pairs(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600) -> DataFrame:
+    """Consecutive ping pairs of a shipment, ordered by (timestamp, id), further apart than the gap.
+
+    To keep a hot shipment from landing in one task, pings are windowed per
+    (shipment, time bucket); the first ping of each bucket then finds its
+    predecessor through a small per-bucket summary (one row per shipment and
+    bucket).  Pings with a NULL timestamp are ignored.
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
     p = (
@@ -241,7 +239,7 @@ def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: in
     buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
     p = p.join(buckets.select("shipment_id", "_bucket", "_prev_bucket_last"), ["shipment_id", "_bucket"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
-    inner = (
+    return (
         p.withColumn("silent_from", prev)
         .filter(F.col("silent_from").isNotNull())
         .filter(micros_between(F.col("timestamp"), F.col("silent_from")) > gap_us)
@@ -250,17 +248,34 @@ def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: in
             (micros_between(F.col("timestamp"), F.col("silent_from")) / F.lit(6.0e7)).alias("gap_minutes"),
         )
     )
-    # The input's newest ping time is a one-row aggregate; it is attached by an
-    # equi-join on a constant key, so its size is one row by construction.
-    newest = pings.filter(F.col("timestamp").isNotNull()).agg(F.max("timestamp").alias("_end"))
-    last = buckets.groupBy("shipment_id").agg(F.max("_last").alias("silent_from"))
-    trailing = (
-        last.withColumn("_one", F.lit(1))
-        .join(F.broadcast(newest.withColumn("_one", F.lit(1))), "_one")
+
+
+def trailing_silences(last_ping: DataFrame, input_end: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Silences after each shipment's last ping up to the newest ping of the whole input.
+
+    ``last_ping`` has (shipment_id, silent_from); ``input_end`` is one row
+    holding ``_end``.  The one-row side is attached by an equi-join on a
+    constant key, so its size is one row by construction.
+    """
+    gap_us = int(gap_minutes * 60 * 1_000_000)
+    return (
+        last_ping.withColumn("_one", F.lit(1))
+        .join(F.broadcast(input_end.withColumn("_one", F.lit(1))), "_one")
         .filter(micros_between(F.col("_end"), F.col("silent_from")) > gap_us)
         .select(
             "shipment_id", "silent_from", F.lit(None).cast("timestamp").alias("silent_until"),
             (micros_between(F.col("_end"), F.col("silent_from")) / F.lit(6.0e7)).alias("gap_minutes"),
         )
     )
-    return inner.unionByName(trailing)
+
+
+def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600) -> DataFrame:
+    """Silences longer than the gap between consecutive pings of each shipment, plus trailing ones.
+
+    After a shipment's last ping a row with ``silent_until`` NULL is raised
+    when the newest ping of the whole input is more than the gap later.
+    """
+    timed = pings.filter(F.col("timestamp").isNotNull())
+    last = timed.groupBy("shipment_id").agg(F.max("timestamp").alias("silent_from"))
+    end = timed.agg(F.max("timestamp").alias("_end"))
+    return gap_pairs(pings, gap_minutes, bucket_seconds).unionByName(trailing_silences(last, end, gap_minutes))

@@ -13,8 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargowatch.model import Tables
-from cargowatch.operators import alerts, devices, quality, reports, tracking, validation
-from cargowatch.session import use_utc
+from cargowatch.operators import (
+    admin,
+    alerts,
+    auth,
+    devices,
+    products,
+    quality,
+    reports,
+    retention,
+    shipments,
+    tracking,
+    validation,
+)
+from cargowatch.plans import ingest
+from cargowatch.session import scratch_path, use_utc
+from cargowatch.sources import sinks
 
 REPORT_AS_OF = "2026-01-01 00:00:00"
 MIDDAY_AS_OF = "2025-12-31 12:00:00"
@@ -189,3 +203,171 @@ def validate_shipment_requests(spark: SparkSession, root: str) -> DataFrame:
 def validate_device_requests(spark: SparkSession, root: str) -> DataFrame:
     checked = validation.validate_device_requests(open_tables(spark, root).api_requests)
     return checked.select("request_id", "kind", "is_valid", validation.error_fields().alias("error_fields"))
+
+
+# Request-driven state changes ------------------------------------------------
+
+def authenticate_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return auth.authenticate(t.api_requests, t).results.select(
+        "request_id", "esp_device_id", "auth_result", "failed_auth_attempts", "requests_last_hour", "is_blacklisted"
+    )
+
+
+def permitted(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return devices.permitted_requests(t.api_requests, t).select("request_id", "permission", "permitted")
+
+
+def number_shipments(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    return shipments.number_shipments(open_tables(spark, root).api_requests, start)
+
+
+def ping_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.attribute_pings(t.api_requests, t).outcomes.select(
+        "request_id", "shipment_id", "truck_id", "outcome", "started_shipment"
+    )
+
+
+def scan_matching(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.match_scans(shipments.scan_submissions(t.api_requests), t).outcomes
+
+
+def delivery_verification_run(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.verify_deliveries(shipments.completion_targets(t.api_requests), t, as_of).verdicts
+
+
+def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return ingest.reconcile_deliveries(t.api_requests, t, as_of)
+
+
+def shipment_creation(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.create_shipments(t.api_requests, t).outcomes
+
+
+def shipment_status_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.transition_shipments(t.api_requests, t).outcomes
+
+
+def pending_shipment_deletion(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return shipments.delete_pending_shipments(t.api_requests, t).outcomes
+
+
+def device_registration(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return admin.register_devices(t.api_requests, t).outcomes
+
+
+def device_approval(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return admin.approve_devices(t.api_requests, t).outcomes
+
+
+def device_binding(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return admin.bind_devices(t.api_requests, t).outcomes
+
+
+def device_blacklisting(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return admin.blacklist_devices(t.api_requests, t).outcomes
+
+
+def device_key_rotation(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return admin.rotate_device_keys(t.api_requests, t).outcomes
+
+
+def product_creation(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return products.create_products(t.api_requests, t).outcomes
+
+
+def product_updates(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return products.update_products(t.api_requests, t).outcomes
+
+
+def product_deletion(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return products.delete_products(t.api_requests, t).outcomes
+
+
+SHIPMENT_BACKFILLS = (("notes", "string", None), ("priority", "string", "normal"))
+
+
+def add_column_if_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the shipment backfills in order and report which columns were added."""
+    df = open_tables(spark, root).shipments
+    rows = []
+    for name, type_name, default in SHIPMENT_BACKFILLS:
+        df, added = products.add_column_if_missing(df, name, type_name, default)
+        rows.append((name, added))
+    return spark.createDataFrame(rows, "column_name string, added boolean")
+
+
+def gps_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return ingest.gps_ingest(t.api_requests, t).outcomes
+
+
+def scan_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return ingest.scan_ingest(t.api_requests, t).outcomes
+
+
+def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    t = open_tables(spark, root)
+    return ingest.replay_requests(t.api_requests, t, as_of)
+
+
+# Retention and publishing -----------------------------------------------------
+
+def gps_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 2) -> DataFrame:
+    return retention.expire_gps(open_tables(spark, root), as_of, days).summary
+
+
+def device_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 90) -> DataFrame:
+    return retention.expire_device_logs(open_tables(spark, root), as_of, days).summary
+
+
+def audit_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 12) -> DataFrame:
+    t = open_tables(spark, root)
+    return retention.expire_audit_logs(retention.user_audit_log(t), as_of, months).summary
+
+
+def shipment_archiving(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 6) -> DataFrame:
+    return retention.archive_shipments(open_tables(spark, root), as_of, months).summary
+
+
+def daily_maintenance(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Run the nightly job; new table versions go to ``out_root`` (a fresh shared folder by default)."""
+    t = open_tables(spark, root)
+    return retention.run_daily_maintenance(t, out_root or scratch_path(spark, "maintenance"), as_of)
+
+
+def statistics_refresh(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Publish a new company statistics snapshot and return what readers now see."""
+    t = open_tables(spark, root)
+    out = out_root or scratch_path(spark, "statistics")
+    sinks.publish_snapshot(reports.company_statistics(t, as_of), out, "company_statistics")
+    return sinks.read_snapshot(spark, out, "company_statistics")
+
+
+def report_json_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Delivery performance as JSON documents; also written as JSON lines when ``out_path`` is given."""
+    report = reports.delivery_performance(open_tables(spark, root))
+    if out_path is not None:
+        sinks.export_json(report, out_path)
+    return sinks.json_documents(report)
+
+
+def shipment_status_documents(spark: SparkSession, root: str) -> DataFrame:
+    return reports.shipment_status_json(open_tables(spark, root))
