@@ -285,7 +285,7 @@ def product_loss_analysis(t: Tables) -> DataFrame:
             F.count_distinct("shipment_id").alias("incidents_count"),
             F.sum("missing_quantity").alias("total_missing_quantity"),
             F.sum("estimated_loss_value").alias("total_loss_value"),
-            F.avg("missing_quantity").cast("double").alias("avg_missing_per_incident"),
+            F.avg(F.col("missing_quantity").cast("double")).alias("avg_missing_per_incident"),
             F.max("reported_at").alias("last_incident_date"),
         )
     )

@@ -81,7 +81,7 @@ def _routes(t: Tables, with_points: bool) -> DataFrame:
         F.min("timestamp").alias("journey_start"),
         F.max("timestamp").alias("journey_end"),
         F.count(F.lit(1)).alias("total_gps_points"),
-        F.avg("speed").cast("double").alias("avg_speed_kmh"),
+        F.avg(F.col("speed").cast("double")).alias("avg_speed_kmh"),
         F.max("speed").alias("max_speed_kmh"),
     ]
     if with_points:
