@@ -24,8 +24,8 @@ from cargowatch.sources.requests import requests_to
 IngestRun = namedtuple("IngestRun", ["outcomes", "new_rows", "auth", "data_log", "started"])
 
 
-def _stages(requests: DataFrame, t: Tables, endpoint: str, checked: DataFrame):
-    auth = authenticate(requests, t)
+def _stages(requests: DataFrame, t: Tables, endpoint: str, checked: DataFrame, auth=None):
+    auth = auth if auth is not None else authenticate(requests, t)
     reqs = requests_to(requests, "POST", endpoint).select(
         "request_id", "received_at", "esp_device_id", "ip_address", "body"
     )
@@ -61,9 +61,13 @@ def _data_log(outcomes: DataFrame, staged: DataFrame, t: Tables, data_type: str,
     )
 
 
-def gps_ingest(requests: DataFrame, t: Tables) -> IngestRun:
-    """All GPS submissions through authentication, permission, validation and attribution."""
-    auth, staged, accepted = _stages(requests, t, GPS_ENDPOINT, validate_gps(requests))
+def gps_ingest(requests: DataFrame, t: Tables, auth=None) -> IngestRun:
+    """All GPS submissions through authentication, permission, validation and attribution.
+
+    ``auth`` may carry an authentication run over the same requests, so a plan
+    that ingests pings and scans decides every device request once.
+    """
+    auth, staged, accepted = _stages(requests, t, GPS_ENDPOINT, validate_gps(requests), auth)
     att = S.attribute_pings(requests.join(accepted, "request_id", "left_semi"), t)
     j = staged.join(att.outcomes.select("request_id", F.col("outcome").alias("_att"), "shipment_id"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_att"))
@@ -78,11 +82,15 @@ def gps_ingest(requests: DataFrame, t: Tables) -> IngestRun:
     return IngestRun(outcomes.drop("esp_device_id"), att.pings, auth, log, att.started)
 
 
-def scan_ingest(requests: DataFrame, t: Tables) -> IngestRun:
-    """All RFID scan submissions through authentication, permission, validation and matching."""
-    auth, staged, accepted = _stages(requests, t, RFID_ENDPOINT, validate_scans(requests))
+def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | None = None, auth=None) -> IngestRun:
+    """All RFID scan submissions through authentication, permission, validation and matching.
+
+    ``matched_elsewhere`` names lines already matched by scans that are not in
+    ``t.rfid_scans`` yet (earlier micro-batches of a stream).
+    """
+    auth, staged, accepted = _stages(requests, t, RFID_ENDPOINT, validate_scans(requests), auth)
     scans = S.scan_submissions(requests.join(accepted, "request_id", "left_semi"))
-    m = S.match_scans(scans, t)
+    m = S.match_scans(scans, t, matched_elsewhere)
     j = staged.join(m.outcomes.withColumnRenamed("outcome", "_match"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_match"))
     rec = outcome == "recorded"
@@ -118,8 +126,9 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> DataFrame:
     """
     from cargowatch.operators import admin, products
 
-    gps = gps_ingest(requests, t)
-    scans = scan_ingest(requests, t)
+    auth = authenticate(requests, t)
+    gps = gps_ingest(requests, t, auth=auth)
+    scans = scan_ingest(requests, t, auth=auth)
     t1 = t.replace(
         gps_tracking=t.gps_tracking.unionByName(gps.new_rows),
         rfid_scans=t.rfid_scans.unionByName(scans.new_rows),
