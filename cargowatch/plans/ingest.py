@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import namedtuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def _stages(requests: DataFrame, t: Tables, endpoint: str, checked: DataFrame, a
         .when(~F.coalesce("permitted", F.lit(False)), "forbidden")
         .when(~F.coalesce("is_valid", F.lit(False)), "invalid")
     )
-    staged = staged.withColumn("_stage", stage)
+    # The staged requests feed both the accepted set and the outcome rows; keep them once.
+    staged = staged.withColumn("_stage", stage).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = staged.filter(F.col("_stage").isNull()).select("request_id")
     return auth, staged, accepted
 
@@ -116,76 +118,117 @@ def reconcile_deliveries(requests: DataFrame, t: Tables, as_of) -> DataFrame:
     return S.verify_deliveries(S.completion_targets(requests), with_scans, as_of).verdicts
 
 
-def replay_requests(requests: DataFrame, t: Tables, as_of) -> DataFrame:
-    """Apply the whole request log to all tables and report one outcome per request.
+Replay = namedtuple("Replay", ["outcomes", "tables"])
 
-    Device traffic is authenticated and ingested; shipment, device and product
-    administration follows.  Each family sees the tables as changed by the
-    families before it: ingest, then creation, status changes, completion,
-    deletion, device administration and catalog changes.
+
+def _replace_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
+    """``table`` with the rows of ``changed`` (matched by id) swapped in."""
+    return table.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+
+
+def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
+    """Apply the whole request log to all tables; one outcome per request and the resulting tables.
+
+    Families apply in this order, each seeing the tables the previous ones
+    produced: device authentication and ingest (pings, scans, started
+    shipments, device counters), shipment creation, manual status changes,
+    delivery completion, deletion of pending shipments, device
+    administration (registration, approval, binding, blacklisting, key
+    rotation) and catalog changes (creation, patches, deletion).  Within a
+    family requests apply in arrival order.
     """
     from cargowatch.operators import admin, products
+    from cargowatch.operators.auth import apply_device_state
+    from cargowatch.session import checkpoint_dir
+
+    checkpoint_dir(t.spark)
+
+    def cut(df: DataFrame) -> DataFrame:
+        # Each family reads the previous family's tables several times; a
+        # reliable checkpoint in the shared folder keeps the plans from
+        # compounding and lets a lost executor resume from the last family.
+        return df.checkpoint(eager=True)
 
+    requests = cut(requests.dropDuplicates(["request_id"]))
     auth = authenticate(requests, t)
     gps = gps_ingest(requests, t, auth=auth)
     scans = scan_ingest(requests, t, auth=auth)
+    gps_out, scan_out = cut(gps.outcomes), cut(scans.outcomes)
     t1 = t.replace(
-        gps_tracking=t.gps_tracking.unionByName(gps.new_rows),
-        rfid_scans=t.rfid_scans.unionByName(scans.new_rows),
-        shipments=S.apply_started(t.shipments, gps.started),
+        gps_tracking=cut(t.gps_tracking.unionByName(gps.new_rows)),
+        rfid_scans=cut(t.rfid_scans.unionByName(scans.new_rows)),
+        shipments=cut(S.apply_started(t.shipments, gps.started)),
+        esp_devices=cut(apply_device_state(t.esp_devices, auth.device_state)),
+        esp_auth_log=t.esp_auth_log.unionByName(auth.auth_log),
     )
     created = S.create_shipments(requests, t1)
     t2 = t1.replace(
-        shipments=t1.shipments.unionByName(created.shipments),
-        shipment_items=t1.shipment_items.unionByName(created.items),
+        shipments=cut(t1.shipments.unionByName(created.shipments)),
+        shipment_items=cut(t1.shipment_items.unionByName(created.items)),
     )
     status = S.transition_shipments(requests, t2)
-    t3 = t2.replace(shipments=status.shipments)
+    t3 = t2.replace(shipments=cut(status.shipments))
     verified = S.verify_deliveries(S.completion_targets(requests), t3, as_of)
-    deleted = S.delete_pending_shipments(requests, t3)
-    registered = admin.register_devices(requests, t3)
-    t4 = t3.replace(esp_devices=registered.devices)
-    approved = admin.approve_devices(requests, t4)
-    bound = admin.bind_devices(requests, t4)
-    blacklisted = admin.blacklist_devices(requests, t4)
-    rotated = admin.rotate_device_keys(requests, t4)
-    made = products.create_products(requests, t4)
-    patched = products.update_products(requests, t4)
-
-    def tag(df: DataFrame, family: str, outcome: str = "outcome") -> DataFrame:
-        return df.select("request_id", F.lit(family).alias("family"), F.col(outcome).alias("outcome"))
-
-    complete_reqs = requests.filter(
-        (F.col("method") == "POST") & F.col("endpoint").rlike(S.COMPLETE_PATH)
-    ).dropDuplicates(["request_id"]).withColumn("shipment_id", F.regexp_extract("endpoint", S.COMPLETE_PATH, 1))
-    complete_out = complete_reqs.join(
-        verified.verdicts.select("shipment_id", F.col("verification_status").alias("_v")), "shipment_id", "left"
-    ).select("request_id", F.lit("completion").alias("family"),
-             F.coalesce(F.col("_v"), F.lit("not_eligible")).alias("outcome"))
-    product_updates = requests.filter((F.col("method") == "PUT") & F.col("endpoint").rlike(products.PRODUCT_PATH))
-    product_deletes = requests.filter((F.col("method") == "DELETE") & F.col("endpoint").rlike(products.PRODUCT_PATH))
-    changed = patched.outcomes.select(F.col("id").alias("_pid"), F.lit("updated").alias("_o"))
-    upd_out = (
-        product_updates.dropDuplicates(["request_id"])
-        .withColumn("_pid", F.regexp_extract("endpoint", products.PRODUCT_PATH, 1))
-        .join(changed, "_pid", "left")
-        .select("request_id", F.lit("product_update").alias("family"),
-                F.coalesce("_o", F.lit("unchanged")).alias("outcome"))
+    t4 = t3.replace(
+        shipments=cut(verified.shipments),
+        shipment_items=cut(_replace_rows(t3.shipment_items, verified.items)),
+        missing_products_log=cut(t3.missing_products_log.unionByName(verified.losses)),
     )
-    del_out = (
-        product_deletes.dropDuplicates(["request_id"])
-        .withColumn("product_id", F.regexp_extract("endpoint", products.PRODUCT_PATH, 1))
-        .join(products.delete_products(requests, t4).outcomes, "product_id", "left")
-        .select("request_id", F.lit("product_delete").alias("family"), "outcome")
+    deleted = S.delete_pending_shipments(requests, t4)
+    t5 = t4.replace(**{name: cut(df) for name, df in deleted.tables.items()})
+    registered = admin.register_devices(requests, t5)
+    approved = admin.approve_devices(requests, t5.replace(esp_devices=cut(registered.devices)))
+    bound = admin.bind_devices(requests, t5.replace(esp_devices=cut(approved.devices)))
+    blacklisted = admin.blacklist_devices(requests, t5.replace(esp_devices=cut(bound.devices)))
+    rotated = admin.rotate_device_keys(requests, t5.replace(esp_devices=cut(blacklisted.devices)))
+    t6 = t5.replace(esp_devices=cut(rotated.devices))
+    made = products.create_products(requests, t6)
+    patched = products.update_products(requests, t6.replace(products=cut(made.products)))
+    removed = products.delete_products(requests, t6.replace(products=cut(patched.products)))
+    t7 = t6.replace(products=cut(removed.products))
+
+    def tag(df: DataFrame, family: str) -> DataFrame:
+        return df.select("request_id", F.lit(family).alias("family"), F.col("outcome"))
+
+    def per_request(method: str, pattern: str, key: str, outcomes: DataFrame, family: str, missing: str):
+        reqs = requests.filter((F.col("method") == method) & F.col("endpoint").rlike(pattern)).dropDuplicates(
+            ["request_id"]
+        ).withColumn(key, F.regexp_extract("endpoint", pattern, 1))
+        return reqs.join(outcomes, key, "left").select(
+            "request_id", F.lit(family).alias("family"), F.coalesce(F.col("outcome"), F.lit(missing)).alias("outcome")
+        )
+
+    completion = per_request(
+        "POST", S.COMPLETE_PATH, "shipment_id",
+        verified.verdicts.select("shipment_id", F.col("verification_status").alias("outcome")),
+        "completion", "not_eligible",
+    )
+    patched_out = per_request(
+        "PUT", products.PRODUCT_PATH, "id", patched.outcomes.select("id", F.lit("updated").alias("outcome")),
+        "product_update", "unchanged",
+    )
+    deleted_out = per_request(
+        "DELETE", products.PRODUCT_PATH, "product_id", removed.outcomes, "product_delete", "not_found",
     )
     parts = [
-        tag(gps.outcomes, "gps"), tag(scans.outcomes, "scan"), tag(created.outcomes, "shipment_create"),
-        tag(status.outcomes, "shipment_status"), complete_out, tag(deleted.outcomes, "shipment_delete"),
+        tag(gps_out, "gps"), tag(scan_out, "scan"), tag(created.outcomes, "shipment_create"),
+        tag(status.outcomes, "shipment_status"), completion, tag(deleted.outcomes, "shipment_delete"),
         tag(registered.outcomes, "device_register"), tag(approved.outcomes, "device_approve"),
         tag(bound.outcomes, "device_bind"), tag(blacklisted.outcomes, "device_blacklist"),
-        tag(rotated.outcomes, "device_rotate_key"), tag(made.outcomes, "product_create"), upd_out, del_out,
+        tag(rotated.outcomes, "device_rotate_key"), tag(made.outcomes, "product_create"), patched_out, deleted_out,
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    tables = {name: t7.table(name) for name in (
+        "shipments", "shipment_items", "gps_tracking", "rfid_scans", "missing_products_log", "esp_devices",
+        "esp_auth_log", "products",
+    )}
+    return Replay(out, tables)
+
+
+def publish_tables(tables: dict[str, DataFrame], out_root: str) -> dict[str, str]:
+    """Publish each table as a new snapshot version under ``out_root``; returns the versions."""
+    from cargowatch.sources.sinks import publish_snapshot
+
+    return {name: publish_snapshot(df, out_root, name) for name, df in tables.items()}

@@ -313,9 +313,16 @@ def add_column_if_missing(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, added boolean")
 
 
-def gps_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+def gps_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """GPS ingest outcomes; with ``out_root`` the new pings, auth log, data log and device state are published."""
     t = open_tables(spark, root)
-    return ingest.gps_ingest(t.api_requests, t).outcomes
+    run = ingest.gps_ingest(t.api_requests, t)
+    if out_root is not None:
+        ingest.publish_tables({
+            "gps_tracking_new": run.new_rows, "esp_auth_log_new": run.auth.auth_log, "esp_data_log_new": run.data_log,
+            "device_state": run.auth.device_state, "started_shipments": run.started,
+        }, out_root)
+    return run.outcomes
 
 
 def scan_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -323,9 +330,13 @@ def scan_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
     return ingest.scan_ingest(t.api_requests, t).outcomes
 
 
-def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Outcome per request of the whole log; with ``out_root`` the changed tables are published there."""
     t = open_tables(spark, root)
-    return ingest.replay_requests(t.api_requests, t, as_of)
+    replay = ingest.replay_requests(t.api_requests, t, as_of)
+    if out_root is not None:
+        ingest.publish_tables(replay.tables, out_root)
+    return replay.outcomes
 
 
 # Retention and publishing -----------------------------------------------------
