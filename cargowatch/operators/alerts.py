@@ -111,9 +111,10 @@ def critical_alerts(t: Tables, as_of, loss_over: float = 10000, silent_hours: in
         )
     )
     late = micros_between(now, F.col("estimated_arrival"))
+    overdue_before = now - F.make_dt_interval(hours=F.lit(overdue_hours))
     hours_text = (round_half_up_quotient(late, F.lit(HOUR_US // 100)) / F.lit(100)).cast("decimal(38,2)").cast("string")
     overdue = (
-        t.shipments.filter((F.col("status") == "in_transit") & (late > F.lit(overdue_hours * HOUR_US)))
+        t.shipments.filter((F.col("status") == "in_transit") & (F.col("estimated_arrival") < overdue_before))
         .select(
             F.lit("OVERDUE_DELIVERY").alias("alert_type"), F.lit("HIGH").alias("severity"),
             F.concat(F.lit("Shipment "), F.col("shipment_number"), F.lit(" is "), hours_text, F.lit(" hours overdue")).alias(
@@ -122,12 +123,12 @@ def critical_alerts(t: Tables, as_of, loss_over: float = 10000, silent_hours: in
             F.col("id").alias("affected_entity_id"), now.alias("created_at"), F.col("id").alias("_key"),
         )
     )
-    since = micros_between(now, F.col("reported_at"))
+    reported_after = now - F.make_dt_interval(hours=F.lit(loss_window_hours))
     losses = (
         t.missing_products_log.filter(
             (F.col("resolution_status") == "open")
             & (F.col("estimated_loss_value") > F.lit(loss_over))
-            & (since < F.lit(loss_window_hours * HOUR_US))
+            & (F.col("reported_at") > reported_after)
         )
         .select(F.col("id").alias("_key"), "shipment_id", "estimated_loss_value", "reported_at")
         .join(t.shipments.select(F.col("id").alias("shipment_id"), "shipment_number"), "shipment_id")

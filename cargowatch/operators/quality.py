@@ -32,7 +32,7 @@ def integrity_report(t: Tables, as_of, stale_days: int = 7) -> DataFrame:
         ("Stale In-Transit Shipments", "High", f"In transit and started more than {stale_days} days ago",
          t.shipments.filter(
              (F.col("status") == "in_transit")
-             & (micros_between(now, F.col("started_at")) > F.lit(stale_days * DAY_US))
+             & (F.col("started_at") < now - F.make_dt_interval(days=F.lit(stale_days)))
          )),
         ("Missing Delivery Verification", "Medium", "Completed shipments without a delivery verification",
          t.shipments.filter(F.col("status").isin(list(COMPLETED_STATUSES)) & F.col("verification").isNull())),
