@@ -206,9 +206,12 @@ FOREIGN_KEYS = {
 def constraint_violations(t: Tables) -> DataFrame:
     """One row per (table, rule, row) that breaks a NOT NULL, length, enum, key or reference rule.
 
-    Row rules are evaluated in one projection per table and exploded; key
-    rules group by the key and report every row of a repeated value; reference
-    rules are anti-joins.  NULL passes enum, unique and reference rules.
+    Row rules are evaluated in one projection per table.  Key rules explode
+    every keyed column of a table into (column, value, row) triples and count
+    them in one aggregation per table, reporting every row of a repeated
+    value.  Reference rules gather every child column that points at the same
+    parent and anti-join them against the parent once.  NULL passes enum,
+    unique and reference rules.
     """
     out: list[DataFrame] = []
     for name in NOT_NULL:
@@ -222,28 +225,42 @@ def constraint_violations(t: Tables) -> DataFrame:
             checks.append(
                 F.when(~F.col(c).isin(list(allowed)), F.struct(F.lit("enum").alias("rule"), F.lit(c).alias("column_name")))
             )
-        rowwise = (
+        out.append(
             df.select(F.col("id").alias("row_id"), F.explode(F.array_compact(F.array(*checks))).alias("v"))
             .select(F.lit(name).alias("table_name"), "v.rule", "v.column_name", "row_id")
         )
-        out.append(rowwise)
-        for c in UNIQUE.get(name, []):
-            repeated = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-            rule = "primary_key" if c == "id" else "unique"
+
+        keyed = UNIQUE.get(name, [])
+        if keyed:
+            pairs = df.select(
+                F.col("id").alias("row_id"),
+                F.explode(F.array(*[
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in keyed
+                ])).alias("k"),
+            ).select("row_id", "k.column_name", "k.value").filter(F.col("value").isNotNull())
+            repeated = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
             out.append(
-                df.select(F.col("id").alias("row_id"), c)
-                .join(repeated.select(c), c, "left_semi")
-                .select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), "row_id")
+                pairs.join(repeated.select("column_name", "value"), ["column_name", "value"], "left_semi").select(
+                    F.lit(name).alias("table_name"),
+                    F.when(F.col("column_name") == "id", "primary_key").otherwise("unique").alias("rule"),
+                    "column_name", "row_id",
+                )
             )
-        for c, parent in FOREIGN_KEYS.get(name, []):
-            keys = t.table(parent).select(F.col("id").alias(c))
-            out.append(
-                df.filter(F.col(c).isNotNull())
-                .select(F.col("id").alias("row_id"), c)
-                .join(keys, c, "left_anti")
-                .select(
-                    F.lit(name).alias("table_name"), F.lit(f"foreign_key_{parent}").alias("rule"),
-                    F.lit(c).alias("column_name"), "row_id",
+
+    parents: dict[str, list[DataFrame]] = {}
+    for name, refs in FOREIGN_KEYS.items():
+        for c, parent in refs:
+            parents.setdefault(parent, []).append(
+                t.table(name).filter(F.col(c).isNotNull()).select(
+                    F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("id").alias("row_id"),
+                    F.col(c).alias("ref"),
                 )
             )
+    for parent, refs in parents.items():
+        keys = t.table(parent).select(F.col("id").alias("ref"))
+        out.append(
+            reduce(DataFrame.unionByName, refs)
+            .join(keys, "ref", "left_anti")
+            .select("table_name", F.lit(f"foreign_key_{parent}").alias("rule"), "column_name", "row_id")
+        )
     return reduce(DataFrame.unionByName, out)

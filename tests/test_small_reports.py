@@ -94,3 +94,29 @@ def test_alert_messages(spark):
         ("HIGH_VALUE_LOSS", "s2"): "Missing products worth ₹12000.50 in shipment N2",
     }
     assert empty(spark, "shipments").count() == 0
+
+
+def test_constraint_violations_on_small_tables(spark):
+    from cargowatch.operators import quality
+
+    frames = {name: empty(spark, name) for name in quality.NOT_NULL}
+    frames["companies"] = rows_of(spark, "companies", [
+        dict(id="c1", owner_id="u", company_name="A", company_code="X"),
+        dict(id="c2", owner_id=None, company_name="B" * 256, company_code="X"),
+    ])
+    frames["products"] = rows_of(spark, "products", [
+        dict(id="p1", company_id="c1", product_name="P", tracking_mode="bulk"),
+        dict(id="p1", company_id="c9", product_name="Q", tracking_mode=None),
+    ])
+    t = Tables(spark, None, frames)
+    got = sorted(tuple(r) for r in quality.constraint_violations(t).collect())
+    assert got == sorted([
+        ("companies", "not_null", "owner_id", "c2"),
+        ("companies", "max_length_255", "company_name", "c2"),
+        ("companies", "unique", "company_code", "c1"),
+        ("companies", "unique", "company_code", "c2"),
+        ("products", "enum", "tracking_mode", "p1"),
+        ("products", "primary_key", "id", "p1"),
+        ("products", "primary_key", "id", "p1"),
+        ("products", "foreign_key_companies", "company_id", "p1"),
+    ])
