@@ -139,15 +139,13 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     """
     from cargowatch.operators import admin, products
     from cargowatch.operators.auth import apply_device_state
-    from cargowatch.session import checkpoint_dir
-
-    checkpoint_dir(t.spark)
+    from cargowatch.session import materialize
 
     def cut(df: DataFrame) -> DataFrame:
-        # Each family reads the previous family's tables several times; a
-        # reliable checkpoint in the shared folder keeps the plans from
-        # compounding and lets a lost executor resume from the last family.
-        return df.checkpoint(eager=True)
+        # Each family reads the previous family's tables several times; writing
+        # them to the shared folder keeps the plans from compounding and lets a
+        # lost executor resume from the last family.
+        return materialize(df, "replay")
 
     requests = cut(requests.dropDuplicates(["request_id"]))
     auth = authenticate(requests, t)

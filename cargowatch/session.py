@@ -72,3 +72,15 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df, name: str):
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later plans start from the files, and a lost
+    executor recomputes from them) at the cost of one Parquet write, where an
+    RDD checkpoint would compute the plan twice unless it was cached.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
