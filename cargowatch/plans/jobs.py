@@ -382,3 +382,8 @@ def report_json_export(spark: SparkSession, root: str, out_path: str | None = No
 
 def shipment_status_documents(spark: SparkSession, root: str) -> DataFrame:
     return reports.shipment_status_json(open_tables(spark, root))
+
+
+def shipment_route_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per pinged shipment: journey start, end, duration, point count and speeds, without the points."""
+    return tracking.route_statistics(open_tables(spark, root))

@@ -120,3 +120,25 @@ def test_constraint_violations_on_small_tables(spark):
         ("products", "primary_key", "id", "p1"),
         ("products", "foreign_key_companies", "company_id", "p1"),
     ])
+
+
+def test_newest_per_device_limits_each_log(spark):
+    base = dict(company_id="c", device_type="gps_tracker", api_key_hash="h")
+    devs = rows_of(spark, "esp_devices", [dict(base, id="1", esp_device_id="A"), dict(base, id="2", esp_device_id="B")])
+    log = rows_of(spark, "esp_auth_log", [
+        dict(id=f"a{i}", esp_device_id="A", auth_result="success", timestamp=NOW - dt.timedelta(minutes=i))
+        for i in range(5)
+    ] + [
+        dict(id="b1", esp_device_id="B", auth_result="success", timestamp=None),
+        dict(id="b2", esp_device_id="B", auth_result="success", timestamp=NOW),
+        dict(id="z1", esp_device_id="Z", auth_result="device_not_found", timestamp=NOW),
+    ])
+    t = Tables(spark, None, {"esp_devices": devs, "esp_auth_log": log})
+    got = sorted((r["esp_device_id"], r["rank"], r["log_id"]) for r in devices.recent_device_logs(t, limit=3).collect())
+    assert got == [("A", 1, "a0"), ("A", 2, "a1"), ("A", 3, "a2"), ("B", 1, "b2"), ("B", 2, "b1")]
+    data_log = spark.createDataFrame(
+        [("A", 1, NOW), ("A", 2, NOW), ("B", 3, None)], "esp_device_id string, request_id bigint, timestamp timestamp"
+    )
+    ranked = sorted((r["esp_device_id"], r["rank"], r["request_id"])
+                    for r in devices.recent_data_logs(data_log, t, limit=1).collect())
+    assert ranked == [("A", 1, 2), ("B", 1, 3)]
