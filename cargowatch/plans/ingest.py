@@ -153,15 +153,15 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     scans = scan_ingest(requests, t, auth=auth)
     gps_out, scan_out = cut(gps.outcomes), cut(scans.outcomes)
     t1 = t.replace(
-        gps_tracking=cut(t.gps_tracking.unionByName(gps.new_rows)),
-        rfid_scans=cut(t.rfid_scans.unionByName(scans.new_rows)),
+        gps_tracking=t.gps_tracking.unionByName(cut(gps.new_rows)),
+        rfid_scans=t.rfid_scans.unionByName(cut(scans.new_rows)),
         shipments=cut(S.apply_started(t.shipments, gps.started)),
         esp_devices=cut(apply_device_state(t.esp_devices, auth.device_state)),
         esp_auth_log=t.esp_auth_log.unionByName(auth.auth_log),
     )
     created = S.create_shipments(requests, t1)
     t2 = t1.replace(
-        shipments=cut(t1.shipments.unionByName(created.shipments)),
+        shipments=t1.shipments.unionByName(created.shipments),
         shipment_items=cut(t1.shipment_items.unionByName(created.items)),
     )
     status = S.transition_shipments(requests, t2)
@@ -173,16 +173,19 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
         missing_products_log=cut(t3.missing_products_log.unionByName(verified.losses)),
     )
     deleted = S.delete_pending_shipments(requests, t4)
-    t5 = t4.replace(**{name: cut(df) for name, df in deleted.tables.items()})
+    t5 = t4.replace(**deleted.tables)
     registered = admin.register_devices(requests, t5)
-    approved = admin.approve_devices(requests, t5.replace(esp_devices=cut(registered.devices)))
-    bound = admin.bind_devices(requests, t5.replace(esp_devices=cut(approved.devices)))
-    blacklisted = admin.blacklist_devices(requests, t5.replace(esp_devices=cut(bound.devices)))
-    rotated = admin.rotate_device_keys(requests, t5.replace(esp_devices=cut(blacklisted.devices)))
+    # Device ids change only at registration, so the later steps look devices
+    # up in the registered table and patch the previous step's result.
+    t_reg = t5.replace(esp_devices=cut(registered.devices))
+    approved = admin.approve_devices(requests, t_reg)
+    bound = admin.bind_devices(requests, t_reg, base=approved.devices)
+    blacklisted = admin.blacklist_devices(requests, t_reg, base=bound.devices)
+    rotated = admin.rotate_device_keys(requests, t_reg, base=blacklisted.devices)
     t6 = t5.replace(esp_devices=cut(rotated.devices))
     made = products.create_products(requests, t6)
     patched = products.update_products(requests, t6.replace(products=cut(made.products)))
-    removed = products.delete_products(requests, t6.replace(products=cut(patched.products)))
+    removed = products.delete_products(requests, t6.replace(products=patched.products))
     t7 = t6.replace(products=cut(removed.products))
 
     def tag(df: DataFrame, family: str) -> DataFrame:
