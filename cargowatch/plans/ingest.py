@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections import namedtuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from cargowatch.operators import shipments as S
 from cargowatch.operators.auth import authenticate
 from cargowatch.operators.devices import permitted_requests
 from cargowatch.operators.validation import validate_gps, validate_scans
+from cargowatch.session import keep
 from cargowatch.sources.requests import requests_to
 
 IngestRun = namedtuple("IngestRun", ["outcomes", "new_rows", "auth", "data_log", "started"])
@@ -43,7 +43,7 @@ def _stages(requests: DataFrame, t: Tables, endpoint: str, checked: DataFrame, a
         .when(~F.coalesce("is_valid", F.lit(False)), "invalid")
     )
     # The staged requests feed both the accepted set and the outcome rows; keep them once.
-    staged = staged.withColumn("_stage", stage).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = keep(staged.withColumn("_stage", stage))
     accepted = staged.filter(F.col("_stage").isNull()).select("request_id")
     return auth, staged, accepted
 

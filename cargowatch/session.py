@@ -84,3 +84,34 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_cache_scopes: list[list] = []
+
+
+def keep(df):
+    """Persist ``df`` (memory, spilling to disk) because several results read it.
+
+    Inside :func:`cache_scope` the frame is released when the scope ends;
+    outside one it stays cached until the caller unpersists it or the session
+    stops.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _cache_scopes:
+        _cache_scopes[-1].append(df)
+    return df
+
+
+class cache_scope:
+    """Release every frame :func:`keep` persisted while the scope was open."""
+
+    def __enter__(self):
+        _cache_scopes.append([])
+        return self
+
+    def __exit__(self, *exc):
+        for df in _cache_scopes.pop():
+            df.unpersist()
+        return False
