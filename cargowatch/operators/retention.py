@@ -106,9 +106,18 @@ def run_daily_maintenance(t: Tables, out_root: str, as_of, gps_days: int = 2) ->
     """Nightly job: expire pings, publish fresh company statistics, compact three tables.
 
     New versions of ``gps_tracking``, ``shipment_items`` and ``rfid_scans``
-    and the statistics snapshot are published under ``out_root``.  Returns
-    one summary row (gps_points_removed, statistics_rows, completed_at).
+    and the statistics snapshot are published under ``out_root``; when
+    ``out_root`` already holds published versions of those tables, the job
+    continues from them, so a rerun at the same ``as_of`` removes nothing
+    more.  Returns one summary row (gps_points_removed, statistics_rows,
+    completed_at).
     """
+    from cargowatch.sources.sinks import current_version, read_snapshot
+
+    # A rerun continues from the tables the previous run published.
+    for name in ("gps_tracking", "shipment_items", "rfid_scans"):
+        if current_version(t.spark, out_root, name) is not None:
+            t = t.replace(**{name: read_snapshot(t.spark, out_root, name)})
     pings = expire_gps(t, as_of, gps_days)
     removed = pings.summary.first()["removed"]
     stats = company_statistics(t, as_of)
