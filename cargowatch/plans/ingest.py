@@ -18,6 +18,7 @@ from cargowatch.model import GPS_ENDPOINT, RFID_ENDPOINT, Tables
 from cargowatch.operators import shipments as S
 from cargowatch.operators.auth import authenticate
 from cargowatch.operators.devices import permitted_requests
+from cargowatch.operators.tracking import devices_by_key
 from cargowatch.operators.validation import validate_gps, validate_scans
 from cargowatch.session import keep
 from cargowatch.sources.requests import requests_to
@@ -49,7 +50,7 @@ def _stages(requests: DataFrame, t: Tables, endpoint: str, checked: DataFrame, a
 
 
 def _data_log(outcomes: DataFrame, staged: DataFrame, t: Tables, data_type: str, done: str) -> DataFrame:
-    devices = t.esp_devices.select("esp_device_id", "company_id", "device_type").dropDuplicates(["esp_device_id"])
+    devices = devices_by_key(t).select("esp_device_id", "company_id", "device_type")
     j = outcomes.join(staged.select("request_id", "ip_address", "body", "received_at"), "request_id").join(
         devices, "esp_device_id", "left"
     )
