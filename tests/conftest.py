@@ -1,11 +1,15 @@
 import os
 import tempfile
+import time
 
 import pytest
 
-os.environ.setdefault("TZ", "UTC")
+from cargowatch.session import build_session
 
-from cargowatch.session import build_session  # noqa: E402
+# Collected timestamps are rendered in the process's local zone; pin it to UTC
+# so they compare with the UTC values the reference statements return.
+os.environ["TZ"] = "UTC"
+time.tzset()
 
 
 def data_root() -> str:
