@@ -18,7 +18,8 @@ ORACLE_NAMES = (
     "company_quick_stats", "failed_auth_devices", "device_activity", "operations_snapshot",
     "current_truck_positions", "recent_device_logs", "alerts", "device_status", "price_items",
     "geofence_violations", "integrity_report", "gps_expiry", "device_log_expiry", "shipment_archiving",
-    "number_shipments", "permitted_requests", "shipment_routes", "monthly_report",
+    "number_shipments", "permitted_requests", "shipment_routes", "monthly_report", "tenant_scope",
+    "tenant_delivery_performance",
 )
 
 
