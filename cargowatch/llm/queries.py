@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargowatch.llm import byte_pairs, language_model, repeats, set_join
+from cargowatch.llm import byte_pairs, exact_dedup, factorisation, language_model, mixing, quality_rules, repeats, set_join, toxicity
+from cargowatch.llm.text import words_of
+from cargowatch.session import materialize
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +34,7 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by 85 percent equal sets of four-word shingles."""
-    return set_join.link_similar(documents(spark, root), words=4, percent=85).drop("set_id")
+    return set_join.link_similar(documents(spark, root), words=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
@@ -45,3 +47,35 @@ def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = No
     return decoded.select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def equal_text_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with equal texts, and the one of each group that stays."""
+    groups = exact_dedup.equal_texts(documents(spark, root))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How often training reads every document when sources weigh 1, 2 and 3 in turn."""
+    sizes = documents(spark, root).select("doc_id", "source", F.size(words_of(F.col("text"))).alias("size"))
+    mixed = mixing.mix(materialize(sizes, "sizes"), F.col("size"))
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document judged by the quality rules."""
+    return quality_rules.judge(documents(spark, root))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learned from four fifths of the labelled ones."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(id_remainder(5) != 0)
+    scored = toxicity.score_toxicity(documents(spark, root).select("doc_id", "text"), labels).select("document.doc_id", "score", "predicted", "passages")
+    return scored.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is of good quality, learned from three quarters of the labelled ones."""
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(id_remainder(4) != 2)
+    scored = factorisation.score_quality(documents(spark, root), labels)
+    return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", "predicted")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cargowatch.llm.components import connected
 from cargowatch.llm.global_counts import Counts, Keys, in_cells, with_global_counts
+from cargowatch.llm.rows import chosen_rows, row_id, text_key
 from cargowatch.llm.text import hashed_words, mixed
 from cargowatch.session import materialize
 
@@ -112,7 +113,8 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     without an id link like others but name no group; a group of such rows alone has a null component_id.  Columns
     of ``docs`` other than doc_id and text are ignored, and an empty table gives no rows.
 
-    Returns doc_id, n_shingles, component_id (the smallest id in the group) and set_id (equal for equal sets).
+    Returns doc_id, n_shingles, component_id (the smallest id in the group), text_key (a hash of the text) and
+    group_id (equal within a group; null for texts without words).
     """
     def keys_of(table: pa.Table) -> list[Keys]:
         sets = shingle_sets(table["text"], words)
@@ -130,12 +132,12 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
             rare.append(shared if len(shared) else None)
         long_lists = pa.list_(pa.int64())
         return pa.table({
-            "doc_id": table["doc_id"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.int64()),
+            "doc_id": table["doc_id"], "text_key": table["text_key"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.int64()),
             "shingles": pa.array(held, long_lists), "rare": pa.array(rare, long_lists),
         })
 
-    schema = "doc_id long, n_shingles long, set_id long, shingles array<long>, rare array<long>"
-    sets = materialize(with_global_counts(in_cells(docs.select("doc_id", "text")), keys_of, rare_shared, schema, (True,)), "shingle-sets")
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, shingles array<long>, rare array<long>"
+    sets = materialize(with_global_counts(in_cells(docs.select("doc_id", "text", text_key().alias("text_key"))), keys_of, rare_shared, schema, (True,)), "shingle-sets")
     distinct = sets.where("rare is not null").groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.first("shingles").alias("shingles"), F.first("rare").alias("rare"))
     distinct = materialize(distinct, "distinct-sets")
 
@@ -160,6 +162,19 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     groups = groups.select(F.col("node").alias("set_id"), "root").unionByName(groups.select(F.col("root").alias("set_id"), "root").distinct())
     named = distinct.select("set_id", "least_id").join(groups, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = named.join(least, "root").select("set_id", "component_id")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("component_id", "doc_id"))
-    return sets.select("doc_id", "n_shingles", "set_id").join(names, "set_id", "left").select("doc_id", "n_shingles", alone.alias("component_id"), "set_id")
+    names = named.join(least, "root").select("set_id", "root", "component_id")
+    worded = F.col("n_shingles") > 0
+    return sets.select("doc_id", "text_key", "n_shingles", "set_id").join(names, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(worded & F.col("root").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        "text_key", F.when(worded, F.coalesce("root", "set_id")).alias("group_id"),
+    )
+
+
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of every group of linked ones, with all its columns: the one with the smallest id.
+
+    All texts without words stay.  Rows equal in id and text count as one.
+    """
+    linked = link_similar(docs, words, percent).select(row_id().alias("_id"), F.col("text_key").alias("_key"), "group_id", F.col("doc_id").isNull().alias("late"))
+    first = linked.where("group_id is not null").groupBy("group_id").agg(F.min(F.struct("late", "_id", "_key")).alias("first")).select("first._id", "first._key")
+    return chosen_rows(docs, text_key(), first.unionByName(linked.where("group_id is null").select("_id", "_key")))
