@@ -59,7 +59,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often training reads every document when sources weigh 1, 2 and 3 in turn."""
     sizes = documents(spark, root).select("doc_id", "source", F.size(words_of(F.col("text"))).alias("size"))
     mixed = mixing.mix(materialize(sizes, "sizes"), F.col("size"))
-    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return mixed.select("document.doc_id", "size", "source_size", "target", "taken", "positions").orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), F.xxhash64("doc_id")
+    )
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

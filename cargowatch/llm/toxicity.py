@@ -139,6 +139,8 @@ def find_passages(docs: DataFrame, known: dict[str, float], rate: float) -> Data
 
 def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of the chance of a toxic label, given the logarithm of 1 + evidence."""
+    if not len(evidence):
+        return -5.0, 0.0
     x = np.stack([np.ones(len(evidence)), np.log1p(evidence)], axis=1)
     weights = np.zeros(2)
     for _ in range(30):
