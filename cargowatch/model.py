@@ -102,9 +102,14 @@ SCHEMAS: dict[str, str] = {
         "request_id bigint, received_at timestamp, method string, endpoint string, esp_device_id string, "
         "api_key string, user_id string, ip_address string, user_agent string, body string"
     ),
+    "audit_logs": (
+        "id string, user_id string, company_id string, action string, table_name string, record_id string, "
+        "old_values string, new_values string, ip_address string, user_agent string, timestamp timestamp"
+    ),
 }
 
-DOMAIN_TABLES = tuple(SCHEMAS)
+# Tables whose rows are counted and checked; the users' audit log stands beside them.
+DOMAIN_TABLES = tuple(name for name in SCHEMAS if name != "audit_logs")
 
 
 class Tables:

@@ -50,7 +50,7 @@ def table_census(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES) -> DataFram
     """Row count and stored bytes per table, plus a ``total`` row.
 
     Counts come from one scan per table that reads no column data; bytes are
-    the sizes of the distinct files behind each table.  ``rollup`` adds the
+    the sizes of the distinct files behind each table; a table without rows counts 0 of both.  ``rollup`` adds the
     total in the same pass.
     """
     parts = [
@@ -66,7 +66,12 @@ def table_census(t: Tables, tables: tuple[str, ...] = DOMAIN_TABLES) -> DataFram
     census = per_file.rollup("table_name").agg(
         F.sum("rows").cast("bigint").alias("row_count"), F.sum("file_size").cast("bigint").alias("bytes")
     )
-    return census.select(F.coalesce("table_name", F.lit("total")).alias("table_name"), "row_count", "bytes")
+    counted = census.select(F.coalesce("table_name", F.lit("total")).alias("table_name"), "row_count", "bytes")
+    names = t.spark.range(1).select(F.explode(F.array(*map(F.lit, [*tables, "total"]))).alias("table_name"))
+    zero = F.lit(0).cast("bigint")
+    return names.join(counted, "table_name", "left").select(
+        "table_name", F.coalesce("row_count", zero).alias("row_count"), F.coalesce("bytes", zero).alias("bytes")
+    )
 
 
 def operations_snapshot(t: Tables, as_of) -> DataFrame:

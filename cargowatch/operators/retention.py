@@ -45,23 +45,11 @@ def expire_device_logs(t: Tables, as_of, days: int = 90) -> Split:
     return _split(t.esp_auth_log, "timestamp", _cutoff_days(as_of, days), "auth_logs_removed", "auth_logs_kept")
 
 
-def user_audit_log(t: Tables) -> DataFrame:
-    """The audit trail of user actions: every signed-in request in the API log, once per request id."""
-    return (
-        t.api_requests.filter(F.col("user_id").isNotNull())
-        .dropDuplicates(["request_id"])
-        .select(
-            F.col("request_id").alias("id"), "user_id", F.concat_ws(" ", "method", "endpoint").alias("action"),
-            "ip_address", "user_agent", F.col("received_at").alias("timestamp"),
-        )
-    )
-
-
 def expire_audit_logs(audit_log: DataFrame, as_of, months: int = 12) -> Split:
     """Audit rows older than ``months`` calendar months; summary has the count and the cutoff."""
     cutoff = F.add_months(as_of_literal(as_of), -months).cast("timestamp")
-    s = _split(audit_log, "timestamp", cutoff, "removed", "kept")
-    return Split(s.kept, s.removed, s.summary.select("removed", "kept", cutoff.alias("cutoff_date")))
+    s = _split(audit_log, "timestamp", cutoff, "deleted_count", "kept")
+    return Split(s.kept, s.removed, s.summary.select("deleted_count", cutoff.alias("cutoff_date")))
 
 
 def archive_shipments(t: Tables, as_of, months: int = 6) -> Archive:

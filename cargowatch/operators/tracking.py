@@ -216,66 +216,59 @@ def latest_positions(pings: DataFrame) -> DataFrame:
     )
 
 
-def gap_pairs(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600) -> DataFrame:
-    """Consecutive ping pairs of a shipment, ordered by (timestamp, id), further apart than the gap.
-
-    To keep a hot shipment from landing in one task, pings are windowed per
-    (shipment, time bucket); the first ping of each bucket then finds its
-    predecessor through a small per-bucket summary (one row per shipment and
-    bucket).  Pings with a NULL timestamp are ignored.
-    """
-    gap_us = int(gap_minutes * 60 * 1_000_000)
-    p = (
-        pings.filter(F.col("timestamp").isNotNull())
-        .select("shipment_id", "id", "timestamp")
-        .withColumn("_bucket", F.floor(F.unix_seconds("timestamp") / F.lit(bucket_seconds)))
-    )
-    in_bucket = Window.partitionBy("shipment_id", "_bucket").orderBy("timestamp", "id")
-    p = p.withColumn("_prev", F.lag("timestamp").over(in_bucket))
-    buckets = p.groupBy("shipment_id", "_bucket").agg(
-        F.max_by(F.col("timestamp"), F.struct("timestamp", "id")).alias("_last")
-    )
-    by_bucket = Window.partitionBy("shipment_id").orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
-    p = p.join(buckets.select("shipment_id", "_bucket", "_prev_bucket_last"), ["shipment_id", "_bucket"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
-    return (
-        p.withColumn("silent_from", prev)
-        .filter(F.col("silent_from").isNotNull())
-        .filter(micros_between(F.col("timestamp"), F.col("silent_from")) > gap_us)
-        .select(
-            "shipment_id", "silent_from", F.col("timestamp").alias("silent_until"),
-            (micros_between(F.col("timestamp"), F.col("silent_from")) / F.lit(6.0e7)).alias("gap_minutes"),
-        )
+def ping_buckets(pings: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """First and last ping time per shipment and time bucket as long as the gap; NULL times are ignored."""
+    bucket = F.floor(F.unix_micros("timestamp") / F.lit(int(gap_minutes * 60_000_000)))
+    return pings.filter(F.col("timestamp").isNotNull()).groupBy("shipment_id", bucket.alias("bucket")).agg(
+        F.min("timestamp").alias("first_ping"), F.max("timestamp").alias("last_ping")
     )
 
 
-def trailing_silences(last_ping: DataFrame, input_end: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
-    """Silences after each shipment's last ping up to the newest ping of the whole input.
+def gaps_between(buckets: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Silences longer than the gap, from the buckets of :func:`ping_buckets`, in any order and split in any way.
 
-    ``last_ping`` has (shipment_id, silent_from); ``input_end`` is one row
-    holding ``_end``.  The one-row side is attached by an equi-join on a
-    constant key, so its size is one row by construction.
+    Two pings of one bucket are never further apart than the gap, so every
+    silence lies between neighbouring buckets, or after the last one: then
+    ``silent_until`` is NULL and the newest ping of the whole input ends it.
     """
-    gap_us = int(gap_minutes * 60 * 1_000_000)
-    return (
-        last_ping.withColumn("_one", F.lit(1))
-        .join(F.broadcast(input_end.withColumn("_one", F.lit(1))), "_one")
-        .filter(micros_between(F.col("_end"), F.col("silent_from")) > gap_us)
-        .select(
-            "shipment_id", "silent_from", F.lit(None).cast("timestamp").alias("silent_until"),
-            (micros_between(F.col("_end"), F.col("silent_from")) / F.lit(6.0e7)).alias("gap_minutes"),
-        )
+    whole = buckets.groupBy("shipment_id", "bucket").agg(F.min("first_ping").alias("first_ping"), F.max("last_ping").alias("last_ping"))
+    end = buckets.agg(F.max("last_ping").alias("_end"))
+    following = F.lead("first_ping").over(Window.partitionBy("shipment_id").orderBy("bucket"))
+    spans = whole.withColumn("silent_until", following).withColumn("_one", F.lit(1))
+    spans = spans.join(F.broadcast(end.withColumn("_one", F.lit(1))), "_one")
+    silence = micros_between(F.coalesce("silent_until", "_end"), F.col("last_ping"))
+    return spans.filter(silence > int(gap_minutes * 60_000_000)).select(
+        "shipment_id", F.col("last_ping").alias("silent_from"), "silent_until", (silence / F.lit(6.0e7)).alias("gap_minutes")
     )
 
 
-def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0, bucket_seconds: int = 3600) -> DataFrame:
-    """Silences longer than the gap between consecutive pings of each shipment, plus trailing ones.
+def silence_gaps(pings: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
+    """Silences longer than the gap between consecutive pings of each shipment, plus trailing ones."""
+    return gaps_between(ping_buckets(pings, gap_minutes), gap_minutes)
+
+
+EARTH_RADIUS_KM = 6371.0
 
-    After a shipment's last ping a row with ``silent_until`` NULL is raised
-    when the newest ping of the whole input is more than the gap later.
+
+def fleet_mileage(pings: DataFrame) -> DataFrame:
+    """Distance, time and pings per truck and UTC date.
+
+    A journey is one truck's pings for one shipment in order of time, then id.
+    Each step between two of its pings counts for the date of the later one.
+    Pings without a time are ignored.
     """
-    timed = pings.filter(F.col("timestamp").isNotNull())
-    last = timed.groupBy("shipment_id").agg(F.max("timestamp").alias("silent_from"))
-    end = timed.agg(F.max("timestamp").alias("_end"))
-    return gap_pairs(pings, gap_minutes, bucket_seconds).unionByName(trailing_silences(last, end, gap_minutes))
+    journey = Window.partitionBy("truck_id", "shipment_id").orderBy("timestamp", "id")
+    p = pings.filter(F.col("timestamp").isNotNull()).select(
+        "truck_id", "shipment_id", "timestamp", "id",
+        F.radians(F.col("latitude").cast("double")).alias("lat"), F.radians(F.col("longitude").cast("double")).alias("lon"),
+    )
+    before = F.lag(F.struct("lat", "lon", "timestamp")).over(journey)
+    p = p.withColumn("before", before)
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    chord = half("lat", "before.lat") + F.cos("lat") * F.cos("before.lat") * half("lon", "before.lon")
+    km = F.when(chord.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord))))
+    hours = micros_between(F.col("timestamp"), F.col("before.timestamp")) / F.lit(3.6e9)
+    return p.groupBy("truck_id", F.to_date("timestamp").alias("date")).agg(
+        F.coalesce(F.sum(km), F.lit(0.0)).alias("distance_km"), F.coalesce(F.sum(hours), F.lit(0.0)).alias("hours"),
+        F.count_distinct("shipment_id").alias("shipments"), F.count("*").alias("pings"),
+    )

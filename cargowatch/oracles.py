@@ -12,11 +12,11 @@ from __future__ import annotations
 from importlib import resources
 
 ORACLE_NAMES = (
-    "shipment_details", "active_shipments", "shipment_history", "missing_products_report", "rfid_scan_activity",
-    "active_shipments_with_location", "product_catalog", "shipment_summary", "truck_utilization",
+    "missing_products_report", "rfid_scan_activity",
+    "active_shipments_with_location", "shipment_summary",
     "daily_shipment_summary", "product_loss_analysis", "delivery_performance", "company_statistics",
-    "company_quick_stats", "failed_auth_devices", "device_activity", "operations_snapshot",
-    "current_truck_positions", "recent_device_logs", "alerts", "device_status", "price_items",
+    "failed_auth_devices", "device_activity", "operations_snapshot",
+    "current_truck_positions", "recent_device_logs", "alerts", "price_items",
     "geofence_violations", "integrity_report", "gps_expiry", "device_log_expiry", "shipment_archiving",
     "number_shipments", "permitted_requests", "shipment_routes", "monthly_report", "tenant_scope",
     "tenant_delivery_performance",

@@ -40,6 +40,17 @@ def open_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def applied(outcomes: DataFrame, changed: dict[str, DataFrame], out_root: str | None) -> DataFrame:
+    """Publish the tables that a job changed, then return its outcomes.
+
+    Each is a new snapshot version under ``out_root``, by default a fresh
+    shared folder.  Names ending in ``_new`` hold rows to append, others whole
+    tables; a rerun publishes another version and adds nothing to the last.
+    """
+    ingest.publish_tables(changed, out_root or scratch_path(outcomes.sparkSession, "changes"))
+    return outcomes
+
+
 def shipment_details(spark: SparkSession, root: str) -> DataFrame:
     return reports.shipment_details(open_tables(spark, root))
 
@@ -180,9 +191,11 @@ def tenant_delivery_performance(spark: SparkSession, root: str, owner_id: str |
 
 # Request validation -------------------------------------------------------
 
-def payload_parsing(spark: SparkSession, root: str) -> DataFrame:
+def payload_parsing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Typed device payloads; bodies that are no JSON objects are published as ``quarantined_requests``."""
     parsed = validation.parse_payloads(open_tables(spark, root).api_requests)
-    return parsed.select("request_id", "kind", "parse_ok", *validation.GPS_READINGS, "rfid_tag", "scan_time")
+    fields = parsed.select("request_id", "kind", "parse_ok", *validation.GPS_READINGS, "rfid_tag", "scan_time")
+    return applied(fields, {"quarantined_requests": validation.quarantine(parsed)}, out_root)
 
 
 def validate_gps_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -207,11 +220,14 @@ def validate_device_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # Request-driven state changes ------------------------------------------------
 
-def authenticate_requests(spark: SparkSession, root: str) -> DataFrame:
+def authenticate_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return auth.authenticate(t.api_requests, t).results.select(
+    run = auth.authenticate(t.api_requests, t)
+    return applied(run.results.select(
         "request_id", "esp_device_id", "auth_result", "failed_auth_attempts", "requests_last_hour", "is_blacklisted"
-    )
+    ), {
+        "esp_auth_log_new": run.auth_log, "esp_devices": auth.apply_device_state(t.esp_devices, run.device_state),
+    }, out_root)
 
 
 def permitted(spark: SparkSession, root: str) -> DataFrame:
@@ -223,21 +239,26 @@ def number_shipments(spark: SparkSession, root: str, start: int = 1) -> DataFram
     return shipments.number_shipments(open_tables(spark, root).api_requests, start)
 
 
-def ping_attribution(spark: SparkSession, root: str) -> DataFrame:
+def ping_attribution(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.attribute_pings(t.api_requests, t).outcomes.select(
+    run = shipments.attribute_pings(t.api_requests, t)
+    return applied(run.outcomes.select(
         "request_id", "shipment_id", "truck_id", "outcome", "started_shipment"
-    )
+    ), {"gps_tracking_new": run.pings, "shipments": shipments.apply_started(t.shipments, run.started)}, out_root)
 
 
-def scan_matching(spark: SparkSession, root: str) -> DataFrame:
+def scan_matching(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.match_scans(shipments.scan_submissions(t.api_requests), t).outcomes
+    run = shipments.match_scans(shipments.scan_submissions(t.api_requests), t)
+    return applied(run.outcomes, {"rfid_scans_new": run.scans}, out_root)
 
 
-def delivery_verification_run(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def delivery_verification_run(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.verify_deliveries(shipments.completion_targets(t.api_requests), t, as_of).verdicts
+    run = shipments.verify_deliveries(shipments.completion_targets(t.api_requests), t, as_of)
+    return applied(run.verdicts, {
+        "shipments": run.shipments, "shipment_items_changed": run.items, "missing_products_log_new": run.losses,
+    }, out_root)
 
 
 def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -245,89 +266,103 @@ def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_
     return ingest.reconcile_deliveries(t.api_requests, t, as_of)
 
 
-def shipment_creation(spark: SparkSession, root: str) -> DataFrame:
+def shipment_creation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.create_shipments(t.api_requests, t).outcomes
+    run = shipments.create_shipments(t.api_requests, t)
+    return applied(run.outcomes, {"shipments_new": run.shipments, "shipment_items_new": run.items}, out_root)
 
 
-def shipment_status_updates(spark: SparkSession, root: str) -> DataFrame:
+def shipment_status_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.transition_shipments(t.api_requests, t).outcomes
+    run = shipments.transition_shipments(t.api_requests, t)
+    return applied(run.outcomes, {"shipments": run.shipments}, out_root)
 
 
-def pending_shipment_deletion(spark: SparkSession, root: str) -> DataFrame:
+def pending_shipment_deletion(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return shipments.delete_pending_shipments(t.api_requests, t).outcomes
+    run = shipments.delete_pending_shipments(t.api_requests, t)
+    return applied(run.outcomes, run.tables, out_root)
 
 
-def device_registration(spark: SparkSession, root: str) -> DataFrame:
+def device_registration(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return admin.register_devices(t.api_requests, t).outcomes
+    run = admin.register_devices(t.api_requests, t)
+    return applied(run.outcomes, {"esp_devices": run.devices}, out_root)
 
 
-def device_approval(spark: SparkSession, root: str) -> DataFrame:
+def device_approval(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return admin.approve_devices(t.api_requests, t).outcomes
+    run = admin.approve_devices(t.api_requests, t)
+    return applied(run.outcomes, {"esp_devices": run.devices}, out_root)
 
 
-def device_binding(spark: SparkSession, root: str) -> DataFrame:
+def device_binding(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return admin.bind_devices(t.api_requests, t).outcomes
+    run = admin.bind_devices(t.api_requests, t)
+    return applied(run.outcomes, {"esp_devices": run.devices}, out_root)
 
 
-def device_blacklisting(spark: SparkSession, root: str) -> DataFrame:
+def device_blacklisting(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return admin.blacklist_devices(t.api_requests, t).outcomes
+    run = admin.blacklist_devices(t.api_requests, t)
+    return applied(run.outcomes, {"esp_devices": run.devices}, out_root)
 
 
-def device_key_rotation(spark: SparkSession, root: str) -> DataFrame:
+def device_key_rotation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return admin.rotate_device_keys(t.api_requests, t).outcomes
+    run = admin.rotate_device_keys(t.api_requests, t)
+    return applied(run.outcomes, {"esp_devices": run.devices}, out_root)
 
 
-def product_creation(spark: SparkSession, root: str) -> DataFrame:
+def product_creation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return products.create_products(t.api_requests, t).outcomes
+    run = products.create_products(t.api_requests, t)
+    return applied(run.outcomes, {"products": run.products}, out_root)
 
 
-def product_updates(spark: SparkSession, root: str) -> DataFrame:
+def product_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return products.update_products(t.api_requests, t).outcomes
+    run = products.update_products(t.api_requests, t)
+    return applied(run.outcomes, {"products": run.products}, out_root)
 
 
-def product_deletion(spark: SparkSession, root: str) -> DataFrame:
+def product_deletion(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return products.delete_products(t.api_requests, t).outcomes
+    run = products.delete_products(t.api_requests, t)
+    return applied(run.outcomes, {"products": run.products}, out_root)
 
 
 SHIPMENT_BACKFILLS = (("notes", "string", None), ("priority", "string", "normal"))
 
 
-def add_column_if_missing(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the shipment backfills in order and report which columns were added."""
-    df = open_tables(spark, root).shipments
+def add_column_if_missing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the shipment backfills in order to the stored table, publish it, and report which columns were added."""
+    use_utc(spark)
+    df = spark.read.parquet(Tables(spark, root).path("shipments"))
     rows = []
     for name, type_name, default in SHIPMENT_BACKFILLS:
         df, added = products.add_column_if_missing(df, name, type_name, default)
         rows.append((name, added))
-    return spark.createDataFrame(rows, "column_name string, added boolean")
+    return applied(spark.createDataFrame(rows, "column_name string, added boolean"), {"shipments": df}, out_root)
 
 
 def gps_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """GPS ingest outcomes; with ``out_root`` the new pings, auth log, data log and device state are published."""
+    """GPS ingest outcomes; the new pings, logs, device counters and started shipments are published."""
     t = open_tables(spark, root)
     run = ingest.gps_ingest(t.api_requests, t)
-    if out_root is not None:
-        ingest.publish_tables({
-            "gps_tracking_new": run.new_rows, "esp_auth_log_new": run.auth.auth_log, "esp_data_log_new": run.data_log,
-            "device_state": run.auth.device_state, "started_shipments": run.started,
-        }, out_root)
-    return run.outcomes
+    return applied(run.outcomes, {
+        "gps_tracking_new": run.new_rows, "esp_auth_log_new": run.auth.auth_log, "esp_data_log_new": run.data_log,
+        "device_state": run.auth.device_state, "started_shipments": run.started,
+    }, out_root)
 
 
-def scan_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+def scan_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return ingest.scan_ingest(t.api_requests, t).outcomes
+    run = ingest.scan_ingest(t.api_requests, t)
+    return applied(run.outcomes, {
+        "rfid_scans_new": run.new_rows, "esp_auth_log_new": run.auth.auth_log, "esp_data_log_new": run.data_log,
+        "device_state": run.auth.device_state,
+    }, out_root)
 
 
 def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
@@ -341,21 +376,29 @@ def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, ou
 
 # Retention and publishing -----------------------------------------------------
 
-def gps_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 2) -> DataFrame:
-    return retention.expire_gps(open_tables(spark, root), as_of, days).summary
+def gps_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 2, out_root: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    run = retention.expire_gps(t, as_of, days)
+    return applied(run.summary, {"gps_tracking": run.kept}, out_root)
 
 
-def device_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 90) -> DataFrame:
-    return retention.expire_device_logs(open_tables(spark, root), as_of, days).summary
+def device_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 90, out_root: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    run = retention.expire_device_logs(t, as_of, days)
+    return applied(run.summary, {"esp_auth_log": run.kept}, out_root)
 
 
-def audit_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 12) -> DataFrame:
+def audit_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 12,
+                     out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
-    return retention.expire_audit_logs(retention.user_audit_log(t), as_of, months).summary
+    run = retention.expire_audit_logs(t.audit_logs, as_of, months)
+    return applied(run.summary, {"audit_logs": run.kept}, out_root)
 
 
-def shipment_archiving(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 6) -> DataFrame:
-    return retention.archive_shipments(open_tables(spark, root), as_of, months).summary
+def shipment_archiving(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 6, out_root: str | None = None) -> DataFrame:
+    t = open_tables(spark, root)
+    run = retention.archive_shipments(t, as_of, months)
+    return applied(run.summary, run.live | {f"{name}_archived": df for name, df in run.archived.items()}, out_root)
 
 
 def daily_maintenance(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
@@ -373,10 +416,9 @@ def statistics_refresh(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF
 
 
 def report_json_export(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Delivery performance as JSON documents; also written as JSON lines when ``out_path`` is given."""
+    """Delivery performance as JSON documents, also written as JSON lines (to a fresh shared folder by default)."""
     report = reports.delivery_performance(open_tables(spark, root))
-    if out_path is not None:
-        sinks.export_json(report, out_path)
+    sinks.export_json(report, out_path or scratch_path(spark, "report"))
     return sinks.json_documents(report)
 
 
@@ -387,3 +429,8 @@ def shipment_status_documents(spark: SparkSession, root: str) -> DataFrame:
 def shipment_route_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Per pinged shipment: journey start, end, duration, point count and speeds, without the points."""
     return tracking.route_statistics(open_tables(spark, root))
+
+
+def fleet_mileage(spark: SparkSession, root: str) -> DataFrame:
+    """Kilometres and hours on the road per truck and day."""
+    return tracking.fleet_mileage(open_tables(spark, root).gps_tracking)
