@@ -16,7 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-KEPT = 500_000  # prefixes, and space-separated chunks, that a task remembers before it starts afresh
+KEPT = 350_000  # prefixes, and space-separated chunks, that a task remembers before it starts afresh
 
 #: How the vocabulary's authors split text into pieces, each encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,18 +34,24 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
         self.longest = max(map(len, ranks))
         self.last: dict[bytes, int] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
         """Merge the adjacent parts of lowest rank until none is left to merge."""
+        ranks, none = self.ranks, len(self.ranks) + 1
         parts = [piece[k : k + 1] for k in range(len(piece))]
-        while len(parts) > 1:
-            rank, k = min((self.ranks.get(a + b, len(self.ranks) + 1), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank > len(self.ranks):
-                break
+        pairs = [ranks.get(piece[k : k + 2], none) for k in range(len(piece) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            k = pairs.index(least)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del pairs[k]
+            if k:
+                pairs[k - 1] = ranks.get(parts[k - 1] + parts[k], none)
+            if k < len(pairs):
+                pairs[k] = ranks.get(parts[k] + parts[k + 1], none)
         return parts
 
     def follows(self, before: int, token: int) -> bool:
@@ -65,22 +71,25 @@ class PrefixEncoder:
                 return token
         raise ValueError(f"the vocabulary cannot spell {prefix!r}")
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes) -> bytes:
+        """The piece's ids, packed."""
         whole = self.ranks.get(piece)
         if whole is not None:
-            return [whole]
+            return self.packed[whole]
         if len(self.last) > KEPT:
             self.last.clear()
-        last = self.last
-        for end in range(1, len(piece) + 1):
+        last, end = self.last, len(piece)
+        while end and piece[:end] not in last:
+            end -= 1
+        for end in range(end + 1, len(piece) + 1):
             prefix = piece[:end]
-            if prefix not in last:
-                last[prefix] = self.last_token(prefix)
+            last[prefix] = self.last_token(prefix)
         out = []
         while piece:
-            out.append(last[piece])
-            piece = piece[: -len(self.tokens[out[-1]])]
-        return out[::-1]
+            token = last[piece]
+            out.append(self.packed[token])
+            piece = piece[: -len(self.tokens[token])]
+        return b"".join(out[::-1])
 
 
 class _Chunks(dict):
@@ -93,7 +102,7 @@ class _Chunks(dict):
         self.encoder, self.lead, self.pieces = encoder, lead, regex.compile(SPLIT).findall
 
     def packed(self, text: str) -> bytes:
-        return np.array([t for p in self.pieces(text) for t in self.encoder.encode(p.encode())], "<u4").tobytes()
+        return b"".join([self.encoder.encode(p.encode()) for p in self.pieces(text)])
 
     def __missing__(self, chunk: str) -> bytes | None:
         if len(self) > KEPT:
@@ -103,6 +112,17 @@ class _Chunks(dict):
         return found
 
 
+_latest: list = []
+
+
+def _encoders(ranks: dict[bytes, int]) -> tuple[_Chunks, _Chunks]:
+    """For the chunk at the start of a text, and the others; a worker's next tasks go on with what it knows."""
+    if not _latest or _latest[0] is not ranks:
+        encoder = PrefixEncoder(ranks)
+        _latest[:] = ranks, _Chunks(encoder, ""), _Chunks(encoder, " ")
+    return _latest[1], _latest[2]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every text, as doc_id and ``tokens``: little-endian unsigned 32-bit integers in one binary.
 
@@ -112,8 +132,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PrefixEncoder(shared.value)
-        first, rest = _Chunks(encoder, ""), _Chunks(encoder, " ")
+        first, rest = _encoders(shared.value)
         for batch in batches:
             out = []
             for text in batch["text"]:
