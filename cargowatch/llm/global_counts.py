@@ -70,9 +70,12 @@ def _local(keys: Keys, owners: int, short: bool) -> tuple[np.ndarray, np.ndarray
     return distinct, weights, np.searchsorted(of, np.arange(owners + 1, dtype=np.uint64))
 
 
-def in_cells(docs: DataFrame) -> DataFrame:
-    """Deal documents into cells by a hash of id and text; twice as many cells as shuffle partitions."""
-    cells = 2 * _partitions(docs)
+def in_cells(docs: DataFrame, share: float = 1.0) -> DataFrame:
+    """Deal documents into cells by a hash of id and text; twice as many cells as shuffle partitions.
+
+    ``share`` says what part of the corpus the documents are; a part needs as much fewer cells.
+    """
+    cells = max(1, round(2 * share * _partitions(docs)))
     return docs.withColumn(CELL, F.pmod(F.xxhash64("doc_id", "text"), F.lit(cells)).cast("int"))
 
 

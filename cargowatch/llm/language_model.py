@@ -79,7 +79,7 @@ def learn_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
     """
     sample = docs.select("doc_id", "text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 0).alias("learn"))
     rows = (
-        with_global_counts(in_cells(sample), _keys, _tune, "bucket int, mass double, trust double", (False, True))
+        with_global_counts(in_cells(sample, 1 / TUNING_SHARE), _keys, _tune, "bucket int, mass double, trust double", (False, True))
         .groupBy("bucket").agg(F.sum("mass").alias("mass"), F.sum(F.col("trust") * F.col("mass")).alias("trusted")).collect()
     )
     found = {row["bucket"]: row["trusted"] / row["mass"] for row in rows if row["mass"] > 0}
