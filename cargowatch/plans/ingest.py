@@ -10,6 +10,7 @@ requests only.
 from __future__ import annotations
 
 from collections import namedtuple
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,14 +65,15 @@ def _data_log(outcomes: DataFrame, staged: DataFrame, t: Tables, data_type: str,
     )
 
 
-def gps_ingest(requests: DataFrame, t: Tables, auth=None) -> IngestRun:
+def gps_ingest(requests: DataFrame, t: Tables, auth=None, bindings=None, active=None) -> IngestRun:
     """All GPS submissions through authentication, permission, validation and attribution.
 
     ``auth`` may carry an authentication run over the same requests, so a plan
     that ingests pings and scans decides every device request once.
+    ``bindings`` and ``active`` are those of :func:`~cargowatch.operators.shipments.attribute_pings`.
     """
     auth, staged, accepted = _stages(requests, t, GPS_ENDPOINT, validate_gps(requests), auth)
-    att = S.attribute_pings(requests.join(accepted, "request_id", "left_semi"), t)
+    att = S.attribute_pings(requests.join(accepted, "request_id", "left_semi"), t, bindings, active)
     j = staged.join(att.outcomes.select("request_id", F.col("outcome").alias("_att"), "shipment_id"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_att"))
     outcomes = j.select(
@@ -85,7 +87,8 @@ def gps_ingest(requests: DataFrame, t: Tables, auth=None) -> IngestRun:
     return IngestRun(outcomes.drop("esp_device_id"), att.pings, auth, log, att.started)
 
 
-def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | None = None, auth=None) -> IngestRun:
+def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | None = None, auth=None,
+                bindings=None) -> IngestRun:
     """All RFID scan submissions through authentication, permission, validation and matching.
 
     ``matched_elsewhere`` names lines already matched by scans that are not in
@@ -93,7 +96,7 @@ def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | N
     """
     auth, staged, accepted = _stages(requests, t, RFID_ENDPOINT, validate_scans(requests), auth)
     scans = S.scan_submissions(requests.join(accepted, "request_id", "left_semi"))
-    m = S.match_scans(scans, t, matched_elsewhere)
+    m = S.match_scans(scans, t, matched_elsewhere, bindings)
     j = staged.join(m.outcomes.withColumnRenamed("outcome", "_match"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_match"))
     rec = outcome == "recorded"
@@ -130,13 +133,12 @@ def _replace_rows(table: DataFrame, changed: DataFrame) -> DataFrame:
 def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     """Apply the whole request log to all tables; one outcome per request and the resulting tables.
 
-    Families apply in this order, each seeing the tables the previous ones
-    produced: device authentication and ingest (pings, scans, started
-    shipments, device counters), shipment creation, manual status changes,
-    delivery completion, deletion of pending shipments, device
-    administration (registration, approval, binding, blacklisting, key
-    rotation) and catalog changes (creation, patches, deletion).  Within a
-    family requests apply in arrival order.
+    A device request meets its device as registered, approved, bound,
+    blacklisted and keyed when it arrives, and a ping the shipments created by
+    then.  After ingest come manual status changes, delivery completion,
+    deletion of pending shipments and catalog changes (creation, patches,
+    deletion), each family in arrival order over the tables that the one
+    before left.
     """
     from cargowatch.operators import admin, products
     from cargowatch.operators.auth import apply_device_state
@@ -149,22 +151,34 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
         return materialize(df, "replay")
 
     requests = cut(requests.dropDuplicates(["request_id"]))
-    auth = authenticate(requests, t)
-    gps = gps_ingest(requests, t, auth=auth)
-    scans = scan_ingest(requests, t, auth=auth)
+    registered = admin.register_devices(requests, t)
+    # Device ids change only at registration, so the later steps look devices
+    # up in the registered table and patch the previous step's result.
+    t_reg = t.replace(esp_devices=cut(registered.devices))
+    approved = admin.approve_devices(requests, t_reg)
+    bound = admin.bind_devices(requests, t_reg, base=approved.devices)
+    blacklisted = admin.blacklist_devices(requests, t_reg, base=bound.devices)
+    rotated = admin.rotate_device_keys(requests, t_reg, base=blacklisted.devices)
+    steps = cut(reduce(DataFrame.unionByName, [
+        run.steps for run in (registered, approved, bound, blacklisted, rotated)
+    ]))
+    created = S.create_shipments(requests, t)
+    new_shipments = cut(created.shipments)
+
+    auth = authenticate(requests, t_reg, steps=steps)
+    bindings = S.bindings_over_time(t_reg, steps)
+    gps = gps_ingest(requests, t_reg, auth=auth, bindings=bindings,
+                     active=S.newest_active_over_time(t, new_shipments, "truck_id"))
+    scans = scan_ingest(requests, t_reg, auth=auth, bindings=bindings)
     gps_out, scan_out = cut(gps.outcomes), cut(scans.outcomes)
-    t1 = t.replace(
+    t2 = t.replace(
         gps_tracking=t.gps_tracking.unionByName(cut(gps.new_rows)),
         rfid_scans=t.rfid_scans.unionByName(cut(scans.new_rows)),
-        shipments=cut(S.apply_started(t.shipments, gps.started)),
-        esp_devices=cut(apply_device_state(t.esp_devices, auth.device_state)),
+        shipments=cut(S.apply_started(t.shipments.unionByName(new_shipments), gps.started)),
+        shipment_items=cut(t.shipment_items.unionByName(created.items)),
+        esp_devices=cut(apply_device_state(rotated.devices, auth.device_state)),
         esp_auth_log=t.esp_auth_log.unionByName(auth.auth_log),
     )
-    created = S.create_shipments(requests, t1)
-    t2 = t1.replace(
-        shipments=t1.shipments.unionByName(created.shipments),
-        shipment_items=cut(t1.shipment_items.unionByName(created.items)),
-    )
     status = S.transition_shipments(requests, t2)
     t3 = t2.replace(shipments=cut(status.shipments))
     verified = S.verify_deliveries(S.completion_targets(requests), t3, as_of)
@@ -174,16 +188,7 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
         missing_products_log=cut(t3.missing_products_log.unionByName(verified.losses)),
     )
     deleted = S.delete_pending_shipments(requests, t4)
-    t5 = t4.replace(**deleted.tables)
-    registered = admin.register_devices(requests, t5)
-    # Device ids change only at registration, so the later steps look devices
-    # up in the registered table and patch the previous step's result.
-    t_reg = t5.replace(esp_devices=cut(registered.devices))
-    approved = admin.approve_devices(requests, t_reg)
-    bound = admin.bind_devices(requests, t_reg, base=approved.devices)
-    blacklisted = admin.blacklist_devices(requests, t_reg, base=bound.devices)
-    rotated = admin.rotate_device_keys(requests, t_reg, base=blacklisted.devices)
-    t6 = t5.replace(esp_devices=cut(rotated.devices))
+    t6 = t4.replace(**deleted.tables)
     made = products.create_products(requests, t6)
     patched = products.update_products(requests, t6.replace(products=cut(made.products)))
     removed = products.delete_products(requests, t6.replace(products=patched.products))
