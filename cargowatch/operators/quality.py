@@ -127,13 +127,18 @@ def restrict_to_owner(report: DataFrame, t: Tables, owner_id: str) -> DataFrame:
     return report.join(owned, "company_id", "left_semi")
 
 
-# Schema rules checked in bulk.  Lengths and enums follow the table DDL.
+# Schema rules checked in bulk.  Lengths and enums follow the table DDL.  A shipment's delivery verdict is a nested
+# column; its rules hold where there is a verdict.
 NOT_NULL = {
     "companies": ["id", "owner_id", "company_name", "company_code"],
     "trucks": ["id", "registration_number"],
     "products": ["id", "company_id", "product_name"],
     "rfid_destinations": ["id", "company_id", "location_name"],
-    "shipments": ["id", "company_id", "truck_id", "destination_id", "shipment_number"],
+    "shipments": [
+        "id", "company_id", "truck_id", "destination_id", "shipment_number", "verification.id",
+        "verification.destination_id", "verification.total_items_expected", "verification.total_items_received",
+        "verification.total_items_missing",
+    ],
     "shipment_items": ["id", "shipment_id", "product_id", "quantity"],
     "gps_tracking": ["id", "shipment_id", "truck_id", "latitude", "longitude"],
     "rfid_scans": ["id", "shipment_id", "destination_id", "rfid_tag"],
@@ -164,7 +169,9 @@ MAX_LENGTH = {
 }
 ENUMS = {
     "products": {"tracking_mode": ("individual", "batch")},
-    "shipments": {"status": SHIPMENT_STATUSES},
+    "shipments": {
+        "status": SHIPMENT_STATUSES, "verification.verification_status": ("pending", "complete", "discrepancy"),
+    },
     "shipment_items": {"status": ("pending", "in_transit", "delivered", "partially_delivered", "missing")},
     "missing_products_log": {
         "discrepancy_type": ("missing", "partial", "damaged", "other"),
@@ -183,7 +190,7 @@ UNIQUE = {
     "trucks": ["id", "registration_number", "esp_device_id"],
     "products": ["id"],
     "rfid_destinations": ["id", "esp_device_id"],
-    "shipments": ["id", "shipment_number"],
+    "shipments": ["id", "shipment_number", "verification.id"],
     "shipment_items": ["id"],
     "gps_tracking": ["id"],
     "rfid_scans": ["id"],
@@ -194,7 +201,10 @@ UNIQUE = {
 FOREIGN_KEYS = {
     "products": [("company_id", "companies")],
     "rfid_destinations": [("company_id", "companies")],
-    "shipments": [("company_id", "companies"), ("truck_id", "trucks"), ("destination_id", "rfid_destinations")],
+    "shipments": [
+        ("company_id", "companies"), ("truck_id", "trucks"), ("destination_id", "rfid_destinations"),
+        ("verification.destination_id", "rfid_destinations"),
+    ],
     "shipment_items": [("shipment_id", "shipments"), ("product_id", "products")],
     "gps_tracking": [("shipment_id", "shipments"), ("truck_id", "trucks")],
     "rfid_scans": [
@@ -208,6 +218,25 @@ FOREIGN_KEYS = {
 }
 
 
+def truck_link_violations(t: Tables) -> DataFrame:
+    """Trucks whose operators hold a missing, repeated or unknown company, one row per truck and rule."""
+    operators = F.col("companies.company_id")
+    named = F.array_compact(operators)
+    checks = F.array(
+        F.when(F.exists(operators, lambda c: c.isNull()), "not_null"),
+        F.when(F.size(F.array_distinct(named)) < F.size(named), "unique"),
+    )
+    row_rules = t.trucks.select(F.col("id").alias("row_id"), F.explode(F.array_compact(checks)).alias("rule"))
+    unknown = (
+        t.trucks.select(F.col("id").alias("row_id"), F.explode(F.array_distinct(named)).alias("company_id"))
+        .join(t.companies.select(F.col("id").alias("company_id")), "company_id", "left_anti")
+        .select("row_id", F.lit("foreign_key_companies").alias("rule")).distinct()
+    )
+    return row_rules.unionByName(unknown).select(
+        F.lit("trucks").alias("table_name"), "rule", F.lit("companies.company_id").alias("column_name"), "row_id"
+    )
+
+
 def constraint_violations(t: Tables) -> DataFrame:
     """One row per (table, rule, row) that breaks a NOT NULL, length, enum, key or reference rule.
 
@@ -218,12 +247,13 @@ def constraint_violations(t: Tables) -> DataFrame:
     parent and anti-join them against the parent once.  NULL passes enum,
     unique and reference rules.
     """
-    out: list[DataFrame] = []
+    out: list[DataFrame] = [truck_link_violations(t)]
     for name in NOT_NULL:
         df = t.table(name)
         checks = []
         for c in NOT_NULL[name]:
-            checks.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
+            missing = F.col(c).isNull() & (F.col(c.split(".")[0]).isNotNull() if "." in c else F.lit(True))
+            checks.append(F.when(missing, F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"))))
         for c, n in MAX_LENGTH.get(name, {}).items():
             checks.append(F.when(F.length(c) > n, F.struct(F.lit(f"max_length_{n}").alias("rule"), F.lit(c).alias("column_name"))))
         for c, allowed in ENUMS.get(name, {}).items():

@@ -86,8 +86,8 @@ COMPACTION_KEYS = {
 
 
 def compacted(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The same rows laid out for pruning: clustered by the first key, sorted within files."""
-    return df.repartitionByRange(keys[0]).sortWithinPartitions(*keys)
+    """The same rows laid out for pruning: clustered and sorted by the keys, a shipment with many rows over several files."""
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def run_daily_maintenance(t: Tables, out_root: str, as_of, gps_days: int = 2) -> DataFrame:
