@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargowatch.llm.text import hashed_words, text_buffer
-from cargowatch.llm.toxicity import bounded_sample
+from cargowatch.llm.toxicity import labelled_sample
 
 FIT_ROWS = 20_000  # labelled texts to learn from at most, chosen by a hash of their ids
 WORD_FEATURES = 1 << 15
@@ -124,15 +124,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, fi
     """Chance that a text is labelled as good.
 
     ``labels`` (doc_id, quality) marks the texts to learn from; of more than ``fit_rows``, a hash of the id picks about
-    that many.  Rows with a null id or label are not learned from; without any, every score is 0.5.  Null and empty
+    that many (see :func:`labelled_sample`).  Without any, every score is 0.5.  Null and empty
     texts are described by their statistics alone.  Repeated rows are scored alike, and an empty table gives no rows.
     Columns of ``docs`` other than doc_id, text and n_chars (null counts as 0) are ignored.
 
     Returns doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
     """
     docs = docs.select("doc_id", "text", F.col("n_chars").cast("long").alias("n_chars"))
-    labels = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    parameters = learn_quality(docs.join(bounded_sample(labels, fit_rows), "doc_id").select("text", "n_chars", "quality"))
+    parameters = learn_quality(labelled_sample(docs, labels, "quality", fit_rows).select("text", "n_chars", "quality"))
     shared = docs.sparkSession.sparkContext.broadcast(parameters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargowatch.llm.text import words_of
+from cargowatch.session import materialize
 
 FIT_ROWS = 40_000  # labelled texts to learn from at most, chosen by a hash of their ids
 STEMS = (4, 5, 6, 7, 8)  # lengths of word beginnings
@@ -28,10 +29,16 @@ KEPT = 300_000
 _TRIMMED = ".,;:!?\"'()[]{}*#$%&|<>-_"
 
 
-def bounded_sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """All rows, or about ``rows`` of them chosen by a hash of doc_id."""
-    share = min(1.0, rows / max(labelled.select("doc_id").count(), 1))
-    return labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000))
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """The rows of ``docs`` that have a ``label`` (0 or 1), for about ``rows`` ids at most, chosen by a hash of the id.
+
+    An id that is labelled more than once has its highest label; null ids and labels don't count.  One small row for
+    each chosen id is sent to the documents, so no text moves, whatever the size of either table.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias(label))
+    share = min(1.0, rows / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(10**12)) < int(share * 10**12))
+    return docs.join(F.broadcast(chosen), "doc_id")
 
 
 def toxic_words(labelled: DataFrame) -> tuple[dict[str, float], dict[float, float]]:
@@ -152,8 +159,7 @@ def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[dict[str, float], float, float, float]:
     """Word scores, their decay, and intercept and slope of the chance that evidence gives."""
-    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(bounded_sample(labels, fit_rows), "doc_id").select("text", "toxic")
+    labelled = materialize(labelled_sample(docs.select("doc_id", "text"), labels, "toxic", fit_rows).select("text", "toxic"), "labelled-texts")
     known, spread = toxic_words(labelled)
     rate = decay(spread)
     fitted = find_passages(labelled, known, rate).select("evidence", "toxic").toPandas()
@@ -164,7 +170,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     """Chance that a text is labelled toxic, with its toxic passages.
 
     ``labels`` (doc_id, toxic) marks the texts to learn from; of more than ``fit_rows``, a hash of the id picks about
-    that many.  Rows with a null id or label are not learned from.  Null and empty texts have no passages and get the
+    that many (see :func:`labelled_sample`).  Null and empty texts have no passages and get the
     lowest score, and so do all texts if nothing is labelled.  Repeated rows are scored alike.  An empty table gives
     no rows.
 
