@@ -220,6 +220,13 @@ def test_classifiers_on_held_out_texts(spark):
     assert sum(good[r[0]] == r[4] for r in held) > 0.95 * len(held)
 
 
+def test_labels_repeated_and_missing(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (1, 0), (2, 0), (3, None), (None, 1), (9, 1)], "doc_id long, toxic int")
+    found = toxicity.labelled_sample(docs, labels, "toxic", 100).collect()
+    assert sorted((r.doc_id, r.text or "", r.toxic) for r in found) == [(1, "a", 1), (1, "b", 1), (2, "", 0)]
+
+
 def test_empty_tables(spark, docs):
     none, labels = docs.limit(0), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     results = [
