@@ -13,7 +13,7 @@ Keys come in families (words and word pairs, say), each counted on its own.  A f
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from cargowatch.llm.text import mixed
 CELL = "_cell"
 REQUEST = "_cell int, family int, owner int, keys binary, weights binary"
 _ANSWER = "_cell int, family int, owner int, keys binary, counts binary, distinct_keys long, total long"
+PIECE = 16 << 20  # bytes of text whose keys are counted at once
 _LOW = np.uint64(0xFFFFFFFF)
 
 #: The 64-bit keys of one family and, if they don't count as one each, their weights.
@@ -94,6 +95,29 @@ def request_rows(cell: int, families: list[Keys], owners: int, short: tuple[bool
     return pa.table({n: pa.array(x, kind) for n, x, kind in zip((CELL, "family", "owner", "keys", "weights"), zip(*rows), kinds)})
 
 
+def requests(docs: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], short: tuple[bool, ...]) -> DataFrame:
+    """The requests of every cell for all of its keys."""
+    owners = _partitions(docs)
+
+    def ask(table: pa.Table) -> pa.Table:
+        return request_rows(table[CELL][0].as_py(), keys_of(table), owners, short)
+
+    return docs.groupBy(CELL).applyInArrow(ask, REQUEST)
+
+
+def counted_only(docs: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], short: tuple[bool, ...]) -> DataFrame:
+    """Requests that count the keys of ``docs`` where they are stored.  Their cell is below zero and gets no answer."""
+    owners = _partitions(docs)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = -(-batch.num_rows // (1 + batch.nbytes // PIECE))
+            for begin in range(0, batch.num_rows, max(rows, 1)):
+                yield from request_rows(-1, keys_of(pa.Table.from_batches([batch.slice(begin, rows)])), owners, short).to_batches()
+
+    return docs.mapInArrow(ask, REQUEST)
+
+
 def _add_up(short: tuple[bool, ...]) -> Callable[[pa.Table], pa.Table]:
     def add_up(asked: pa.Table) -> pa.Table:
         kind = np.uint32 if short[asked["family"][0].as_py()] else np.uint64
@@ -104,12 +128,14 @@ def _add_up(short: tuple[bool, ...]) -> Callable[[pa.Table], pa.Table]:
         total = sums[at]
         news, ends = total != own, np.cumsum([0, *map(len, parts)])
         keys, counts = [], []
-        for part, begin, end in zip(parts, ends[:-1], ends[1:]):
+        answered = asked[CELL].to_numpy() >= 0
+        for k in np.flatnonzero(answered):
+            part, begin, end = parts[k], ends[k], ends[k + 1]
             chosen = news[begin:end]
             keys.append(part[chosen].tobytes())
             counts.append(total[begin:end][chosen].tobytes())
-        n = len(parts)
-        return asked.select([CELL, "family", "owner"]).append_column("keys", pa.array(keys, pa.binary())).append_column(
+        n = len(keys)
+        return asked.select([CELL, "family", "owner"]).filter(pa.array(answered)).append_column("keys", pa.array(keys, pa.binary())).append_column(
             "counts", pa.array(counts, pa.binary())
         ).append_column("distinct_keys", pa.array([int((sums > 0).sum())] * n, pa.int64())).append_column("total", pa.array([int(sums.sum())] * n, pa.int64()))
 
@@ -128,13 +154,10 @@ def with_global_counts(
 
     ``keys_of(documents)`` lists the keys of a cell by family and must not depend on the order of its rows;
     ``short`` says which families are short.  ``asked`` may hold the requests (see :func:`request_rows`) if they
-    are for some of the keys only; the counts of others are then those within the cell.
+    are for some of the keys only, the counts of others then being those within the cell, or if more documents count.
     """
     owners = _partitions(docs)
 
-    def ask(table: pa.Table) -> pa.Table:
-        return request_rows(table[CELL][0].as_py(), keys_of(table), owners, short)
-
     def merge(table: pa.Table, replies: pa.Table) -> pa.Table:
         found, bounds = [], []
         for family, keys in enumerate(keys_of(table)):
@@ -150,6 +173,6 @@ def with_global_counts(
             own.distinct_keys, own.total = own.distinct_keys + reply["distinct_keys"], own.total + reply["total"]
         return finish(table, found)
 
-    asked = docs.groupBy(CELL).applyInArrow(ask, REQUEST) if asked is None else asked
+    asked = requests(docs, keys_of, short) if asked is None else asked
     answers = asked.groupBy("family", "owner").applyInArrow(_add_up(short), _ANSWER)
     return docs.groupBy(CELL).cogroup(answers.groupBy(CELL)).applyInArrow(merge, schema)

@@ -7,8 +7,9 @@ expectation-maximisation on documents held out from the counts.
 
 Words and word pairs are counted exactly over all learning documents, so the model grows with the corpus and is
 never gathered in one place: documents ask for the counts that they need (:mod:`cargowatch.llm.global_counts`).
-Since weights belong to context frequencies, not to words, they carry over from a share of the corpus to all of it;
-``TUNING_SHARE`` sets that share.
+The weights come from all learning documents as well, since copies and shared passages make word pairs the more
+trustworthy the more of a corpus is seen.  Held-out tokens are added up by their estimates, in steps of
+``1 / GRAIN`` octaves, so one small table stands for all of them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargowatch.llm.global_counts import Counts, Keys, in_cells, with_global_counts
+from cargowatch.llm.global_counts import Counts, Keys, counted_only, in_cells, requests, with_global_counts
 from cargowatch.llm.text import hashed_words, mixed
+from cargowatch.session import shuffle_files_deleted
 
-TUNING_SHARE = 16  # weights are learned from one document in sixteen
 BUCKETS = 32  # of contexts, by the binary logarithm of their frequency
 STEPS = 20
+GRAIN = 4
+SHORT = (False, True)  # words travel whole, word pairs as short keys
 _END = np.uint64(0x1F0E3DAD99908345)  # ends every text, and stands before its first word
 
 
@@ -53,22 +56,33 @@ def _estimates(tokens: np.ndarray, before: np.ndarray, counts: list[Counts]) ->
     return seen, follows, seen / max(words.total, 1), np.minimum(np.log2(context + 1.0), BUCKETS - 1).astype(np.int64)
 
 
-def _tune(table: pa.Table, counts: list[Counts]) -> pa.Table:
-    """Weights that make a cell's held-out documents likeliest, and the number of tokens behind each."""
-    tokens, before, rows = _tokens(table)
-    new = ~table["learn"].to_numpy()[rows]
-    _, follows, share, bucket = _estimates(tokens[new], before[new], counts)
-    trust, general, any_word = np.full(BUCKETS, 0.5), 0.5, 1 / (counts[0].distinct_keys + 1)
-    mass = np.bincount(bucket, minlength=BUCKETS)
+def _tally(table: pa.Table, counts: list[Counts]) -> pa.Table:
+    """A cell's held-out tokens, added up where both estimates and the bucket are nearly alike."""
+    tokens, before, _ = _tokens(table)
+    _, follows, share, bucket = _estimates(tokens, before, counts)
+    level = [np.where(x > 0, 1 + np.floor(-GRAIN * np.log2(np.maximum(x, 1e-18))), 0).astype(np.int64) for x in (follows, share)]
+    alike, at = np.unique((bucket << 32) | (level[0] << 16) | level[1], return_inverse=True)
+    n = len(alike)
+    return pa.table({
+        "alike": alike, "mass": np.bincount(at, minlength=n).astype(float), "follows": np.bincount(at, follows, n),
+        "share": np.bincount(at, share, n), "any_word": np.full(n, 1 / (counts[0].distinct_keys + 1)),
+    })
+
+
+def _likeliest(bucket: np.ndarray, mass: np.ndarray, follows: np.ndarray, share: np.ndarray, any_word: np.ndarray) -> tuple[np.ndarray, float]:
+    """Trust in word pairs by bucket, and in word frequencies, that make the tokens likeliest."""
+    trust, general, held = np.full(BUCKETS, 0.5), 0.5, np.bincount(bucket, mass, BUCKETS)
     for _ in range(STEPS):
         own = trust[bucket] * follows
         word = (1 - trust[bucket]) * general * share
         rest = (1 - trust[bucket]) * (1 - general) * any_word
-        whole = own + word + rest
-        trust = np.bincount(bucket, own / whole, BUCKETS) / np.maximum(mass, 1)
-        word, rest = (word / whole).sum(), (rest / whole).sum()
+        per_token = mass / (own + word + rest)
+        trust = np.bincount(bucket, own * per_token, BUCKETS) / np.maximum(held, 1)
+        word, rest = (word * per_token).sum(), (rest * per_token).sum()
         general = word / max(word + rest, 1e-9)
-    return pa.table({"bucket": pa.array(range(-1, BUCKETS), pa.int32()), "mass": np.append(len(bucket), mass).astype(float), "trust": np.append(general, trust)})
+    for k in range(BUCKETS):
+        trust[k] = min(trust[k] if held[k] else trust[k - 1] if k else 0, 0.999)
+    return trust, min(max(general, 0.001), 0.999)
 
 
 def learn_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
@@ -77,16 +91,14 @@ def learn_weights(docs: DataFrame) -> tuple[np.ndarray, float]:
     Four fifths of ``docs`` (doc_id, text) are counted and the rest held out.  Buckets without held-out tokens take
     the weight of the next lower one.
     """
-    sample = docs.select("doc_id", "text", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) != 0).alias("learn"))
-    rows = (
-        with_global_counts(in_cells(sample, 1 / TUNING_SHARE), _keys, _tune, "bucket int, mass double, trust double", (False, True))
-        .groupBy("bucket").agg(F.sum("mass").alias("mass"), F.sum(F.col("trust") * F.col("mass")).alias("trusted")).collect()
-    )
-    found = {row["bucket"]: row["trusted"] / row["mass"] for row in rows if row["mass"] > 0}
-    trust = np.zeros(BUCKETS)
-    for k in range(1, BUCKETS):
-        trust[k] = min(found.get(k, trust[k - 1]), 0.999)
-    return trust, min(max(found.get(-1, 0.5), 0.001), 0.999)
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0
+    held, counted = (docs.where(c).select("doc_id", "text", (~held_out).alias("learn")) for c in (held_out, ~held_out))
+    held = in_cells(held, 1 / 5)
+    asked = requests(held, _keys, SHORT).unionByName(counted_only(counted, _keys, SHORT))
+    tally = with_global_counts(held, _keys, _tally, "alike long, mass double, follows double, share double, any_word double", SHORT, asked)
+    found = tally.groupBy("alike").agg(*[F.sum(c).alias(c) for c in ("mass", "follows", "share")], F.max("any_word").alias("any_word")).orderBy("alike").toArrow()
+    alike, mass, follows, share, any_word = (c.to_numpy() for c in found.columns)
+    return _likeliest(alike >> 32, mass, follows / mass, share / mass, any_word)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -100,7 +112,8 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (word frequencies) and score (the model).
     """
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    trust, general = learn_weights(docs.where(F.col("learn") & (F.pmod(F.xxhash64("doc_id"), F.lit(TUNING_SHARE)) == 0)))
+    with shuffle_files_deleted(docs.sparkSession):
+        trust, general = learn_weights(docs.where("learn"))
 
     def finish(table: pa.Table, counts: list[Counts]) -> pa.Table:
         tokens, before, rows = _tokens(table)
@@ -116,4 +129,4 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return with_global_counts(in_cells(docs), _keys, finish, schema, (False, True))
+    return with_global_counts(in_cells(docs), _keys, finish, schema, SHORT)

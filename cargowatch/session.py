@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,6 +87,18 @@ def materialize(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def shuffle_files_deleted(spark: SparkSession):
+    """Queries made and run inside leave no shuffle files, which otherwise stay until the driver collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 _cache_scopes: list[list] = []
 
 

@@ -196,6 +196,24 @@ def test_word_frequencies_and_model(docs):
         assert found[i].score < 0
 
 
+def test_model_beats_word_frequencies_on_a_small_table(spark):
+    """Made-up texts in which four words can follow each word, and half of which share a passage."""
+    dice = random.Random(6)
+    follow = {w: dice.sample(range(80), 4) for w in range(80)}
+
+    def walk(n):
+        path = [dice.randrange(80)]
+        while len(path) < n:
+            path.append(dice.choice(follow[path[-1]]))
+        return path
+
+    passage = walk(40)
+    rows = [(k, " ".join(f"w{w}" for w in walk(40) + passage * (k % 2))) for k in range(60)]
+    scores = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0)
+    held = scores.where("held_out").agg(F.sum("score").alias("model"), F.sum("base_score").alias("base"), F.sum("n_tokens").alias("n")).first()
+    assert held.model / held.n > held.base / held.n + 0.5
+
+
 def test_segments_by_hand():
     assert toxicity.top_segments([0, 1, 30], [2.0, 3.0, 4.0], 0.5) == [(0, 1, 5.0), (30, 30, 4.0)]
     assert toxicity.top_segments([0, 3], [2.0, 3.0], 0.5) == [(0, 3, 4.0)]
