@@ -88,15 +88,16 @@ def gps_ingest(requests: DataFrame, t: Tables, auth=None, bindings=None, active=
 
 
 def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | None = None, auth=None,
-                bindings=None) -> IngestRun:
+                bindings=None, created=None) -> IngestRun:
     """All RFID scan submissions through authentication, permission, validation and matching.
 
     ``matched_elsewhere`` names lines already matched by scans that are not in
-    ``t.rfid_scans`` yet (earlier micro-batches of a stream).
+    ``t.rfid_scans`` yet (earlier micro-batches of a stream).  ``bindings`` and
+    ``created`` are those of :func:`~cargowatch.operators.shipments.match_scans`.
     """
     auth, staged, accepted = _stages(requests, t, RFID_ENDPOINT, validate_scans(requests), auth)
     scans = S.scan_submissions(requests.join(accepted, "request_id", "left_semi"))
-    m = S.match_scans(scans, t, matched_elsewhere, bindings)
+    m = S.match_scans(scans, t, matched_elsewhere, bindings, created)
     j = staged.join(m.outcomes.withColumnRenamed("outcome", "_match"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_match"))
     rec = outcome == "recorded"
@@ -134,8 +135,8 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     """Apply the whole request log to all tables; one outcome per request and the resulting tables.
 
     A device request meets its device as registered, approved, bound,
-    blacklisted and keyed when it arrives, and a ping the shipments created by
-    then.  After ingest come manual status changes, delivery completion,
+    blacklisted and keyed when it arrives, and a ping or scan the shipments
+    created by then.  After ingest come manual status changes, delivery completion,
     deletion of pending shipments and catalog changes (creation, patches,
     deletion), each family in arrival order over the tables that the one
     before left.
@@ -163,18 +164,18 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
         run.steps for run in (registered, approved, bound, blacklisted, rotated)
     ]))
     created = S.create_shipments(requests, t)
-    new_shipments = cut(created.shipments)
+    created = created._replace(shipments=cut(created.shipments), items=cut(created.items))
 
     auth = authenticate(requests, t_reg, steps=steps)
     bindings = S.bindings_over_time(t_reg, steps)
     gps = gps_ingest(requests, t_reg, auth=auth, bindings=bindings,
-                     active=S.newest_active_over_time(t, new_shipments, "truck_id"))
-    scans = scan_ingest(requests, t_reg, auth=auth, bindings=bindings)
+                     active=S.newest_active_over_time(t, created.shipments, "truck_id"))
+    scans = scan_ingest(requests, t_reg, auth=auth, bindings=bindings, created=created)
     gps_out, scan_out = cut(gps.outcomes), cut(scans.outcomes)
     t2 = t.replace(
         gps_tracking=t.gps_tracking.unionByName(cut(gps.new_rows)),
         rfid_scans=t.rfid_scans.unionByName(cut(scans.new_rows)),
-        shipments=cut(S.apply_started(t.shipments.unionByName(new_shipments), gps.started)),
+        shipments=cut(S.apply_started(t.shipments.unionByName(created.shipments), gps.started)),
         shipment_items=cut(t.shipment_items.unionByName(created.items)),
         esp_devices=cut(apply_device_state(rotated.devices, auth.device_state)),
         esp_auth_log=t.esp_auth_log.unionByName(auth.auth_log),

@@ -106,3 +106,25 @@ def test_ping_goes_to_the_newest_shipment_created_by_then(spark, fleet):
     assert outcomes == {1: "recorded", 2: "created", 3: "recorded"}
     by_time = [r["shipment_id"] for r in tables["gps_tracking"].orderBy("timestamp").collect()]
     assert by_time[0] == "s1" and by_time[1] not in ("s1", "s2")
+
+
+def test_scan_meets_the_lines_created_by_then(spark, fleet):
+    reader = dict(id="d1", esp_device_id="D1", company_id="c1", device_type="rfid_reader", api_key_hash=digest("k"),
+                  is_active=True, is_approved=True, bound_to_type="destination", bound_to_id="site-1",
+                  permissions=dict(can_send_rfid=True))
+    order = dict(company_id="c1", truck_id="truck-1", destination_id="site-1", origin_location="a",
+                 destination_location="b", items=[dict(product_id="p1", quantity=1, rfid_tag="TAG-1")])
+    fleet["shipments"][0]["destination_id"] = "site-1"
+
+    def scan(rid, tag):
+        return request(rid, json.dumps(dict(rfid_tag=tag)), endpoint="/api/devices/rfid/scan")
+
+    outcomes, tables = replay(spark, [
+        scan(1, "TAG-1"), request(2, json.dumps(order), endpoint="/api/shipments", device=None, key=None, user="u1"),
+        scan(3, "TAG-1"), scan(4, "TAG-2"),
+    ], esp_devices=[reader], rfid_destinations=[dict(id="site-1", company_id="c1")],
+        products=[dict(id="p1", company_id="c1")], **fleet)
+    assert outcomes == {1: "recorded", 2: "created", 3: "recorded", 4: "recorded"}
+    new = next(r["id"] for r in tables["shipments"].collect() if r["id"] not in ("s1", "s2"))
+    found = [(r["shipment_id"], r["is_matched"]) for r in tables["rfid_scans"].orderBy("scan_timestamp").collect()]
+    assert found == [("s1", False), (new, True), (new, False)]
