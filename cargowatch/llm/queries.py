@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargowatch.llm import byte_pairs, exact_dedup, factorisation, language_model, mixing, quality_rules, repeats, set_join, toxicity
+from cargowatch.llm import byte_pairs, exact_dedup, factorisation, language_model, mixing, quality_rules, repeats, set_join, top_scores, toxicity, vector_codes
 from cargowatch.llm.text import words_of
 from cargowatch.session import materialize
 
@@ -81,3 +81,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").where(id_remainder(4) != 2)
     scored = factorisation.score_quality(documents(spark, root), labels)
     return scored.select("doc_id", (id_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes, with the codebooks' digest and the errors made."""
+    return vector_codes.compress(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For one embedding in twenty, the 20 others with the highest inner products."""
+    return top_scores.top_scores(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
