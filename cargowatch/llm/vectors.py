@@ -34,7 +34,7 @@ def packed(rows: np.ndarray) -> pa.Array:
     """Each row's bytes as one value."""
     rows = np.ascontiguousarray(rows)
     width = rows.shape[1] * rows.itemsize
-    return pa.array(memoryview(rows.tobytes())[k : k + width] for k in range(0, len(rows) * width, width)) if len(rows) else pa.array([], pa.binary())
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(rows), [None, pa.py_buffer(rows)]).cast(pa.binary())
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
