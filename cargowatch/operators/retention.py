@@ -10,23 +10,28 @@ from __future__ import annotations
 
 from collections import namedtuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargowatch.functions import as_of_literal
 from cargowatch.model import Tables
 from cargowatch.operators.reports import company_statistics
-from cargowatch.sources.sinks import publish_snapshot
+from cargowatch.sources.layers import read_table
+from cargowatch.sources.sinks import current_version, publish_snapshot
 
 Split = namedtuple("Split", ["kept", "removed", "summary"])
-Archive = namedtuple("Archive", ["live", "archived", "summary"])
+Archive = namedtuple("Archive", ["live", "archived", "summary", "ids"])
 
 
-def _cutoff_days(as_of, days: int) -> F.Column:
+def days_before(as_of, days: int) -> Column:
     return as_of_literal(as_of) - F.make_dt_interval(F.lit(days))
 
 
-def _split(df: DataFrame, ts: str, cutoff: F.Column, removed_name: str, kept_name: str) -> Split:
+def months_before(as_of, months: int) -> Column:
+    return F.add_months(as_of_literal(as_of), -months).cast("timestamp")
+
+
+def _split(df: DataFrame, ts: str, cutoff: Column, removed_name: str, kept_name: str) -> Split:
     old = F.coalesce(F.col(ts) < cutoff, F.lit(False))
     flagged = df.withColumn("_old", old)
     summary = flagged.agg(
@@ -37,17 +42,17 @@ def _split(df: DataFrame, ts: str, cutoff: F.Column, removed_name: str, kept_nam
 
 def expire_gps(t: Tables, as_of, days: int = 2) -> Split:
     """Pings older than ``days`` are removed; summary columns ``removed`` and ``kept``."""
-    return _split(t.gps_tracking, "timestamp", _cutoff_days(as_of, days), "removed", "kept")
+    return _split(t.gps_tracking, "timestamp", days_before(as_of, days), "removed", "kept")
 
 
 def expire_device_logs(t: Tables, as_of, days: int = 90) -> Split:
     """Authentication log rows older than ``days``; summary ``auth_logs_removed``, ``auth_logs_kept``."""
-    return _split(t.esp_auth_log, "timestamp", _cutoff_days(as_of, days), "auth_logs_removed", "auth_logs_kept")
+    return _split(t.esp_auth_log, "timestamp", days_before(as_of, days), "auth_logs_removed", "auth_logs_kept")
 
 
 def expire_audit_logs(audit_log: DataFrame, as_of, months: int = 12) -> Split:
     """Audit rows older than ``months`` calendar months; summary has the count and the cutoff."""
-    cutoff = F.add_months(as_of_literal(as_of), -months).cast("timestamp")
+    cutoff = months_before(as_of, months)
     s = _split(audit_log, "timestamp", cutoff, "deleted_count", "kept")
     return Split(s.kept, s.removed, s.summary.select("deleted_count", cutoff.alias("cutoff_date")))
 
@@ -58,7 +63,7 @@ def archive_shipments(t: Tables, as_of, months: int = 6) -> Archive:
     ``live`` and ``archived`` are dicts of table name to DataFrame; live plus
     archived rows equal the input in every table.
     """
-    cutoff = F.add_months(as_of_literal(as_of), -months).cast("timestamp")
+    cutoff = months_before(as_of, months)
     old = t.shipments.filter(
         F.col("status").isin("delivered", "cancelled") & F.coalesce(F.col("delivered_at") < cutoff, F.lit(False))
     )
@@ -75,7 +80,7 @@ def archive_shipments(t: Tables, as_of, months: int = 6) -> Archive:
              F.coalesce(F.sum("i"), F.lit(0)).cast("bigint").alias("items_archived"))
         .select("shipments_archived", "items_archived", cutoff.alias("cutoff_date"))
     )
-    return Archive(live, archived, counts)
+    return Archive(live, archived, counts, ids)
 
 
 COMPACTION_KEYS = {
@@ -100,12 +105,10 @@ def run_daily_maintenance(t: Tables, out_root: str, as_of, gps_days: int = 2) ->
     more.  Returns one summary row (gps_points_removed, statistics_rows,
     completed_at).
     """
-    from cargowatch.sources.sinks import current_version, read_snapshot
-
     # A rerun continues from the tables the previous run published.
     for name in ("gps_tracking", "shipment_items", "rfid_scans"):
         if current_version(t.spark, out_root, name) is not None:
-            t = t.replace(**{name: read_snapshot(t.spark, out_root, name)})
+            t = t.replace(**{name: read_table(t.spark, out_root, name)})
     pings = expire_gps(t, as_of, gps_days)
     removed = pings.summary.first()["removed"]
     stats = company_statistics(t, as_of)

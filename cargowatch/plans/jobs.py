@@ -28,7 +28,7 @@ from cargowatch.operators import (
 )
 from cargowatch.plans import ingest
 from cargowatch.session import scratch_path, use_utc
-from cargowatch.sources import sinks
+from cargowatch.sources import layers, sinks
 
 REPORT_AS_OF = "2026-01-01 00:00:00"
 MIDDAY_AS_OF = "2025-12-31 12:00:00"
@@ -278,10 +278,19 @@ def shipment_status_updates(spark: SparkSession, root: str, out_root: str | None
     return applied(run.outcomes, {"shipments": run.shipments}, out_root)
 
 
+def _without_shipments(t: Tables, ids: DataFrame, out_root: str) -> None:
+    """Publish the shipment tables without these shipments and all that belongs to them; only their ids are written."""
+    path = layers.write_keys(ids, out_root, "shipments")
+    for name in ("shipments", *shipments.CHILD_TABLES):
+        layers.delete_keys(t.spark, out_root, name, "id" if name == "shipments" else "shipment_id", path, t.path(name))
+
+
 def pending_shipment_deletion(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Outcome per deletion request; the tables are published without the deleted rows (see ``sources.layers``)."""
     t = open_tables(spark, root)
     run = shipments.delete_pending_shipments(t.api_requests, t)
-    return applied(run.outcomes, run.tables, out_root)
+    _without_shipments(t, run.gone, out_root or scratch_path(spark, "changes"))
+    return run.outcomes
 
 
 def device_registration(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -376,29 +385,37 @@ def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, ou
 
 # Retention and publishing -----------------------------------------------------
 
+def _expired(t: Tables, name: str, summarise, cutoff, period: str, out_root: str | None) -> DataFrame:
+    """Expire a table's old rows from where the last run under ``out_root`` left it, and count them."""
+    out = out_root or scratch_path(t.spark, "changes")
+    before = layers.read_layers(t.spark, layers.layers_of(t.spark, out, name, t.path(name)))
+    layers.expire(t.spark, out, name, "timestamp", cutoff, period, t.path(name))
+    return summarise(t.replace(**{name: before})).summary
+
+
 def gps_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 2, out_root: str | None = None) -> DataFrame:
-    t = open_tables(spark, root)
-    run = retention.expire_gps(t, as_of, days)
-    return applied(run.summary, {"gps_tracking": run.kept}, out_root)
+    cutoff = retention.days_before(as_of, days)
+    return _expired(open_tables(spark, root), "gps_tracking", lambda t: retention.expire_gps(t, as_of, days), cutoff, "day", out_root)
 
 
 def device_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, days: int = 90, out_root: str | None = None) -> DataFrame:
-    t = open_tables(spark, root)
-    run = retention.expire_device_logs(t, as_of, days)
-    return applied(run.summary, {"esp_auth_log": run.kept}, out_root)
+    cutoff = retention.days_before(as_of, days)
+    return _expired(open_tables(spark, root), "esp_auth_log", lambda t: retention.expire_device_logs(t, as_of, days), cutoff, "month", out_root)
 
 
 def audit_log_expiry(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 12,
                      out_root: str | None = None) -> DataFrame:
-    t = open_tables(spark, root)
-    run = retention.expire_audit_logs(t.audit_logs, as_of, months)
-    return applied(run.summary, {"audit_logs": run.kept}, out_root)
+    cutoff = retention.months_before(as_of, months)
+    return _expired(open_tables(spark, root), "audit_logs", lambda t: retention.expire_audit_logs(t.audit_logs, as_of, months), cutoff, "month", out_root)
 
 
 def shipment_archiving(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, months: int = 6, out_root: str | None = None) -> DataFrame:
+    """Counts of what moved; archived rows are published as ``{table}_archived``, and the live tables without them."""
     t = open_tables(spark, root)
     run = retention.archive_shipments(t, as_of, months)
-    return applied(run.summary, run.live | {f"{name}_archived": df for name, df in run.archived.items()}, out_root)
+    out = out_root or scratch_path(spark, "changes")
+    _without_shipments(t, run.ids, out)
+    return applied(run.summary, {f"{name}_archived": df for name, df in run.archived.items()}, out)
 
 
 def daily_maintenance(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:

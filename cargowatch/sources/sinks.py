@@ -46,7 +46,7 @@ def current_version(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def read_snapshot(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """The published (or a named) version of snapshot ``name``."""
+    """The published (or a named) version of snapshot ``name``, as :func:`publish_snapshot` wrote it."""
     version = version or current_version(spark, root, name)
     if version is None:
         raise FileNotFoundError(f"no published snapshot {name} under {root}")

@@ -10,6 +10,7 @@ from cargowatch.model import Tables
 from cargowatch.operators import products, quality, shipments, tracking, validation
 from cargowatch.plans import jobs
 from cargowatch.session import scratch_path
+from cargowatch.sources.layers import read_table
 from cargowatch.sources.sinks import publish_snapshot, read_snapshot
 from cargowatch.streaming import jobs as streams
 from tests.compare import assert_same_rows, spark_rows
@@ -95,7 +96,7 @@ def test_device_changes_are_published_once(spark, tmp_path):
 def test_old_audit_rows_go(spark, tmp_path):
     root = tables_dir("sf0.001")
     summary = jobs.audit_log_expiry(spark, root, out_root=str(tmp_path)).first()
-    kept = read_snapshot(spark, str(tmp_path), "audit_logs")
+    kept = read_table(spark, str(tmp_path), "audit_logs")
     assert summary.deleted_count + kept.count() == Tables(spark, root).audit_logs.count()
     assert kept.filter("timestamp < '2025-01-01'").count() == 0
 
