@@ -112,15 +112,24 @@ def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | N
     return IngestRun(outcomes.drop("esp_device_id"), m.scans, auth, log, None)
 
 
-def reconcile_deliveries(requests: DataFrame, t: Tables, as_of) -> DataFrame:
+def data_log(requests: DataFrame, t: Tables) -> DataFrame:
+    """The device data log of all GPS and scan submissions, each device request being authenticated once."""
+    auth = authenticate(requests, t)
+    return gps_ingest(requests, t, auth).data_log.unionByName(scan_ingest(requests, t, auth=auth).data_log)
+
+
+Reconciliation = namedtuple("Reconciliation", ["matched", "verified"])
+
+
+def reconcile_deliveries(requests: DataFrame, t: Tables, as_of) -> Reconciliation:
     """Match the day's scan requests, then verify the shipments named in completion requests.
 
     Verification sees the stored scans plus the newly matched ones.  Returns
-    one verdict row per verified shipment.
+    both runs, with the scans, verdicts, lines and losses to store.
     """
     matched = S.match_scans(S.scan_submissions(requests), t)
     with_scans = t.replace(rfid_scans=t.rfid_scans.unionByName(matched.scans))
-    return S.verify_deliveries(S.completion_targets(requests), with_scans, as_of).verdicts
+    return Reconciliation(matched, S.verify_deliveries(S.completion_targets(requests), with_scans, as_of))
 
 
 Replay = namedtuple("Replay", ["outcomes", "tables"])

@@ -16,8 +16,11 @@ from cargowatch.model import Tables
 from cargowatch.operators import (
     admin,
     alerts,
+    anomalies,
     auth,
     devices,
+    forecasts,
+    history,
     products,
     quality,
     reports,
@@ -261,9 +264,13 @@ def delivery_verification_run(spark: SparkSession, root: str, as_of: str = REPOR
     }, out_root)
 
 
-def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
+    """Verdict per completed shipment after the day's scans; new scans, verdicts and losses are published."""
     t = open_tables(spark, root)
-    return ingest.reconcile_deliveries(t.api_requests, t, as_of)
+    scans, run = ingest.reconcile_deliveries(t.api_requests, t, as_of)
+    return applied(run.verdicts, {
+        "rfid_scans_new": scans.scans, "shipments": run.shipments, "shipment_items_changed": run.items, "missing_products_log_new": run.losses,
+    }, out_root)
 
 
 def shipment_creation(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -451,3 +458,33 @@ def shipment_route_statistics(spark: SparkSession, root: str) -> DataFrame:
 def fleet_mileage(spark: SparkSession, root: str) -> DataFrame:
     """Kilometres and hours on the road per truck and day."""
     return tracking.fleet_mileage(open_tables(spark, root).gps_tracking)
+
+
+def device_anomaly_log(spark: SparkSession, root: str, max_speed: float = 200, out_root: str | None = None) -> DataFrame:
+    """All anomalies that stored pings and authentication attempts show.
+
+    Those that the anomaly log under ``out_root`` lacks are added to it as
+    open ones, so a rerun adds nothing.
+    """
+    found = anomalies.device_anomalies(open_tables(spark, root), max_speed)
+    out = out_root or scratch_path(spark, "changes")
+    known = sinks.current_version(spark, out, "device_anomaly_log") is not None
+    log = layers.read_table(spark, out, "device_anomaly_log") if known else found.limit(0)
+    layers.append_rows(anomalies.not_yet_logged(found, log), out, "device_anomaly_log")
+    return found
+
+
+def audit_field_history(spark: SparkSession, root: str) -> DataFrame:
+    """What users changed, field by field, and which changes were made without a log entry."""
+    return history.field_history(open_tables(spark, root).audit_logs)
+
+
+def arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected arrival and delay of every shipment in transit."""
+    return forecasts.arrival_forecast(open_tables(spark, root).shipments)
+
+
+def device_log_report(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+    """The newest authentication attempts and data submissions of every registered device."""
+    t = open_tables(spark, root)
+    return devices.device_log_report(t, ingest.data_log(t.api_requests, t), limit)

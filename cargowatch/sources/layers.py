@@ -86,6 +86,15 @@ def delete_keys(spark: SparkSession, root: str, name: str, column: str, keys_pat
     return publish_layers(spark, root, name, [*layers_of(spark, root, name, stored), Layer(keys_path, column)])
 
 
+def append_rows(df: DataFrame, root: str, name: str, stored: str | None = None) -> str:
+    """Publish a version with further rows; those already stored aren't touched.  The first version may be new."""
+    spark = df.sparkSession
+    before = layers_of(spark, root, name, stored) if stored or current_version(spark, root, name) else []
+    path = f"{_base(root, name)}/data/v={new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return publish_layers(spark, root, name, [*before, Layer(path)])
+
+
 def expire(spark: SparkSession, root: str, name: str, time: str, cutoff: Column, period: str = "day", stored: str | None = None) -> str:
     """Publish a version without rows whose ``time`` is before ``cutoff``.
 
