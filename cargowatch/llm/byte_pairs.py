@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 
 KEPT = 350_000  # prefixes, and space-separated chunks, that a task remembers before it starts afresh
+SHORT = 64  # bytes of a prefix, and characters of a chunk, that are worth remembering
 
 #: How the vocabulary's authors split text into pieces, each encoded on its own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,7 +36,9 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.packed = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
-        self.longest = max(map(len, ranks))
+        self.longest: dict[bytes, int] = {}  # of the tokens that end with these two bytes
+        for token in ranks:
+            self.longest[token[-2:]] = max(len(token), self.longest.get(token[-2:], 1))
         self.last: dict[bytes, int] = {}
         self.fits: dict[tuple[int, int], bool] = {}
 
@@ -58,37 +61,48 @@ class PrefixEncoder:
         """Whether two tokens stay apart when their bytes are merged together."""
         known = self.fits.get((before, token))
         if known is None:
+            if len(self.fits) > KEPT:
+                self.fits.clear()
             a, b = self.tokens[before], self.tokens[token]
             known = self.fits[before, token] = self.merged(a + b) == [a, b]
         return known
 
-    def last_token(self, prefix: bytes) -> int:
-        """The last token of the encoding of ``prefix``, whose own prefixes are known."""
-        n = len(prefix)
-        for begin in range(max(0, n - self.longest), n):
-            token = self.ranks.get(prefix[begin:])
-            if token is not None and (not begin or self.follows(self.last[prefix[:begin]], token)):
+    def last_token(self, piece: bytes, end: int, later: list[int]) -> int:
+        """The last token of the encoding of ``piece[:end]``, whose own prefixes are known."""
+        for begin in range(max(0, end - self.longest.get(piece[max(0, end - 2) : end], 1)), end):
+            token = self.ranks.get(piece[begin:end])
+            if token is not None and (not begin or self.follows(self.at(piece, begin, later), token)):
                 return token
-        raise ValueError(f"the vocabulary cannot spell {prefix!r}")
+        raise ValueError(f"the vocabulary cannot spell {piece[:end]!r}")
+
+    def at(self, piece: bytes, end: int, later: list[int]) -> int:
+        return self.last[piece[:end]] if end <= SHORT else later[end - SHORT - 1]
 
     def encode(self, piece: bytes) -> bytes:
-        """The piece's ids, packed."""
+        """The piece's ids, packed.
+
+        Short prefixes are remembered for other pieces.  Behind them the last tokens stand in a list by position,
+        so a piece of any length takes memory in proportion.
+        """
         whole = self.ranks.get(piece)
         if whole is not None:
             return self.packed[whole]
         if len(self.last) > KEPT:
             self.last.clear()
-        last, end = self.last, len(piece)
-        while end and piece[:end] not in last:
-            end -= 1
-        for end in range(end + 1, len(piece) + 1):
-            prefix = piece[:end]
-            last[prefix] = self.last_token(prefix)
-        out = []
-        while piece:
-            token = last[piece]
+        known, later = min(len(piece), SHORT), []
+        while known and piece[:known] not in self.last:
+            known -= 1
+        for end in range(known + 1, len(piece) + 1):
+            token = self.last_token(piece, end, later)
+            if end <= SHORT:
+                self.last[piece[:end]] = token
+            else:
+                later.append(token)
+        out, end = [], len(piece)
+        while end:
+            token = self.at(piece, end, later)
             out.append(self.packed[token])
-            piece = piece[: -len(self.tokens[token])]
+            end -= len(self.tokens[token])
         return b"".join(out[::-1])
 
 
@@ -108,7 +122,9 @@ class _Chunks(dict):
         if len(self) > KEPT:
             self.clear()
         regular = chunk and not chunk[0].isspace() and not chunk[-1].isspace()
-        self[chunk] = found = self.packed(self.lead + chunk) if regular else None
+        found = self.packed(self.lead + chunk) if regular else None
+        if len(chunk) <= SHORT:
+            self[chunk] = found
         return found
 
 
