@@ -46,12 +46,12 @@ def arrival_forecast(shipments: DataFrame) -> DataFrame:
     ).select("destination_id", (_micros("delivered_at") - _micros("started_at")).alias("length"))
     sites = exact_medians(trips.filter("destination_id is not null"), "destination_id", "length", HOUR_US)
     # One row, also for a table without any trip.
-    everywhere = exact_medians(trips.withColumn("all", F.lit(1)), "all", "length", HOUR_US // 60).agg(F.max("doubled").alias("usual"))
+    everywhere = exact_medians(trips.withColumn("all", F.lit(1)), "all", "length", HOUR_US // 60).agg(F.max("doubled"))
 
     travelling = shipments.filter((F.col("status") == "in_transit") & F.col("started_at").isNotNull())
-    doubled = F.coalesce("doubled", "usual")
+    doubled = F.coalesce("doubled", everywhere.scalar())
     arrival = _micros("started_at") + doubled / 2
-    return travelling.join(sites, "destination_id", "left").join(F.broadcast(everywhere)).select(
+    return travelling.join(sites, "destination_id", "left").select(
         F.col("id").alias("shipment_id"), "destination_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("site_deliveries"),
         (doubled / (2 * HOUR_US)).alias("expected_hours"),
         F.timestamp_micros(F.floor(arrival)).alias("predicted_arrival"),

@@ -13,7 +13,7 @@ from importlib import resources
 
 ORACLE_NAMES = (
     "missing_products_report", "rfid_scan_activity",
-    "active_shipments_with_location", "shipment_summary",
+    "active_shipments_with_location",
     "daily_shipment_summary", "product_loss_analysis", "delivery_performance", "company_statistics",
     "failed_auth_devices", "device_activity", "operations_snapshot",
     "current_truck_positions", "recent_device_logs", "alerts", "price_items",

@@ -30,7 +30,7 @@ from cargowatch.operators import (
     validation,
 )
 from cargowatch.plans import ingest
-from cargowatch.session import scratch_path, use_utc
+from cargowatch.session import releasing_cached, scratch_path, use_utc
 from cargowatch.sources import layers, sinks
 
 REPORT_AS_OF = "2026-01-01 00:00:00"
@@ -223,6 +223,7 @@ def validate_device_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # Request-driven state changes ------------------------------------------------
 
+@releasing_cached
 def authenticate_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
     run = auth.authenticate(t.api_requests, t)
@@ -242,6 +243,7 @@ def number_shipments(spark: SparkSession, root: str, start: int = 1) -> DataFram
     return shipments.number_shipments(open_tables(spark, root).api_requests, start)
 
 
+@releasing_cached
 def ping_attribution(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
     run = shipments.attribute_pings(t.api_requests, t)
@@ -250,6 +252,7 @@ def ping_attribution(spark: SparkSession, root: str, out_root: str | None = None
     ), {"gps_tracking_new": run.pings, "shipments": shipments.apply_started(t.shipments, run.started)}, out_root)
 
 
+@releasing_cached
 def scan_matching(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
     run = shipments.match_scans(shipments.scan_submissions(t.api_requests), t)
@@ -264,6 +267,7 @@ def delivery_verification_run(spark: SparkSession, root: str, as_of: str = REPOR
     }, out_root)
 
 
+@releasing_cached
 def delivery_reconciliation(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
     """Verdict per completed shipment after the day's scans; new scans, verdicts and losses are published."""
     t = open_tables(spark, root)
@@ -362,6 +366,7 @@ def add_column_if_missing(spark: SparkSession, root: str, out_root: str | None =
     return applied(spark.createDataFrame(rows, "column_name string, added boolean"), {"shipments": df}, out_root)
 
 
+@releasing_cached
 def gps_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """GPS ingest outcomes; the new pings, logs, device counters and started shipments are published."""
     t = open_tables(spark, root)
@@ -372,6 +377,7 @@ def gps_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None
     }, out_root)
 
 
+@releasing_cached
 def scan_ingest_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     t = open_tables(spark, root)
     run = ingest.scan_ingest(t.api_requests, t)
@@ -381,6 +387,7 @@ def scan_ingest_batch(spark: SparkSession, root: str, out_root: str | None = Non
     }, out_root)
 
 
+@releasing_cached
 def request_replay(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF, out_root: str | None = None) -> DataFrame:
     """Outcome per request of the whole log; with ``out_root`` the changed tables are published there."""
     t = open_tables(spark, root)
@@ -484,6 +491,7 @@ def arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecasts.arrival_forecast(open_tables(spark, root).shipments)
 
 
+@releasing_cached
 def device_log_report(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
     """The newest authentication attempts and data submissions of every registered device."""
     t = open_tables(spark, root)

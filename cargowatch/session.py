@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,13 @@ def build_session(master: str = "local[*]", app: str = "cargowatch", shuffle_par
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # A broadcast table takes a whole page, by default up to 64 MB, for as long as anything refers to its plan.
+        .config("spark.buffer.pageSize", "1m")
+        # The driver keeps the plans and metrics of past runs, megabytes for a large job; long sessions need few.
+        .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.ui.retainedJobs", "50")
+        .config("spark.ui.retainedStages", "100")
+        .config("spark.ui.retainedTasks", "2000")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -128,3 +136,14 @@ class cache_scope:
         for df in _cache_scopes.pop():
             df.unpersist()
         return False
+
+
+def releasing_cached(job):
+    """Make a job store its result and release what it cached, so that a session can run any number of jobs."""
+
+    @wraps(job)
+    def run(*args, **kwargs):
+        with cache_scope():
+            return materialize(job(*args, **kwargs), job.__name__)
+
+    return run

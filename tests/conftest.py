@@ -3,6 +3,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
 from cargowatch.session import build_session
 
@@ -26,3 +27,12 @@ def spark():
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cargowatch-test-ckpt-"))
     yield session
+
+
+@pytest.fixture(scope="module", autouse=True)
+def release_cached_frames():
+    """Operators called directly leave it to their caller to release what they cached."""
+    yield
+    session = SparkSession.getActiveSession()
+    if session is not None:
+        session.catalog.clearCache()

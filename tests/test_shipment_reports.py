@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from cargowatch.model import Tables
-from cargowatch.operators import quality, reports
+from cargowatch.operators import quality, reports, tracking
 from tests.helpers import empty, rows_of
 
 NEW_YEAR = dt.datetime(2026, 1, 1)
@@ -94,3 +94,23 @@ def test_rules_of_truck_operators_and_verdicts(tables):
         ("t2", "unique", "companies.company_id"),
         ("t3", "not_null", "companies.company_id"),
     ]
+
+
+def test_shipment_summary(spark):
+    line = lambda i, s, **more: dict(dict(id=i, shipment_id=s, product_id="p"), **more)
+    items = [
+        line("1", "a", quantity=Decimal("2.50"), total_value=Decimal(10), quantity_received=Decimal(2), quantity_missing=Decimal("0.50")),
+        line("2", "a", quantity=Decimal(1), quantity_missing=Decimal(1)), line("3", "b"), line("4", "gone", quantity=Decimal(9)),
+    ]
+    t = Tables(spark, None, {"shipment_items": rows_of(spark, "shipment_items", items), "shipments": rows_of(spark, "shipments", [dict(id=i) for i in "abc"])})
+    found = {r.id: tuple(r)[4:] for r in reports.shipment_summary(t).collect()}
+    assert found == {"a": (2, Decimal("3.50"), 10, 2, Decimal("1.50")), "b": (1, None, None, None, None), "c": (0, None, None, None, None)}
+
+
+def test_route_statistics(spark):
+    at = lambda m: STARTED + dt.timedelta(minutes=m)
+    pings = [dict(id=str(m), shipment_id="s1", truck_id="t1", timestamp=at(m), speed=Decimal(v), latitude=Decimal(m), longitude=Decimal(1)) for m, v in ((0, 10), (90, 50), (30, 60))]
+    tables = {"gps_tracking": rows_of(spark, "gps_tracking", pings), "shipments": rows_of(spark, "shipments", [dict(id="s1", shipment_number="7")])}
+    route = tracking.route_statistics(Tables(spark, None, tables)).first()
+    assert (route.shipment_id, route.journey_start, route.journey_end, route.total_gps_points) == ("s1", at(0), at(90), 3)
+    assert (route.avg_speed_kmh, route.max_speed_kmh) == (40, 60)
