@@ -116,3 +116,16 @@ def test_mileage_by_hand(spark):
     schema = "id string, truck_id string, shipment_id string, latitude double, longitude double, timestamp timestamp"
     found = {r.date.day: (round(r.distance_km, 2), r.hours, r.shipments, r.pings) for r in tracking.fleet_mileage(spark.createDataFrame(rows, schema)).collect()}
     assert found == {30: (111.19, 2.0, 2, 3), 31: (0.0, 23.0, 1, 1)}
+
+
+def test_recorded_requests_have_their_rows(spark, tmp_path):
+    """Also those of the newest day, and once only after the stream resumes."""
+    root, folder, state = tables_dir("sf0.001"), str(tmp_path), scratch_path(spark, "rows")
+    for name in ("esp_devices", "shipments", "trucks"):
+        Tables(spark, root).table(name).write.parquet(f"{folder}/{name}.parquet")
+    for write in halves(spark, "api_requests", "received_at", folder):
+        write()
+        recorded = streams.gps_ingest_stream(spark, folder, state).filter("outcome = 'recorded'")
+        pings = streams.stored_rows(spark, state, "gps_tracking")
+        assert pings.count() == pings.select("id").distinct().count() == recorded.count() > 0
+        assert streams.stored_rows(spark, state, "data_log").filter("processing_status = 'processed'").count() == recorded.count()
