@@ -22,6 +22,7 @@ from cargowatch.operators.devices import permitted_requests
 from cargowatch.operators.tracking import devices_by_key
 from cargowatch.operators.validation import validate_gps, validate_scans
 from cargowatch.session import keep
+from cargowatch.sources import payloads as P
 from cargowatch.sources.requests import requests_to
 
 IngestRun = namedtuple("IngestRun", ["outcomes", "new_rows", "auth", "data_log", "started"])
@@ -65,14 +66,20 @@ def _data_log(outcomes: DataFrame, staged: DataFrame, t: Tables, data_type: str,
     )
 
 
-def gps_ingest(requests: DataFrame, t: Tables, auth=None, bindings=None, active=None) -> IngestRun:
+def gps_stages(requests: DataFrame, t: Tables, auth=None):
+    """GPS submissions up to attribution: the authentication run, every submission with the stage it fails, the accepted ones."""
+    return _stages(requests, t, GPS_ENDPOINT, validate_gps(requests), auth)
+
+
+def gps_ingest(requests: DataFrame, t: Tables, auth=None, bindings=None, active=None, stages=None) -> IngestRun:
     """All GPS submissions through authentication, permission, validation and attribution.
 
     ``auth`` may carry an authentication run over the same requests, so a plan
     that ingests pings and scans decides every device request once.
-    ``bindings`` and ``active`` are those of :func:`~cargowatch.operators.shipments.attribute_pings`.
+    ``bindings`` and ``active`` are those of :func:`~cargowatch.operators.shipments.attribute_pings`;
+    ``stages`` may carry what :func:`gps_stages` found for the same requests.
     """
-    auth, staged, accepted = _stages(requests, t, GPS_ENDPOINT, validate_gps(requests), auth)
+    auth, staged, accepted = stages or gps_stages(requests, t, auth)
     att = S.attribute_pings(requests.join(accepted, "request_id", "left_semi"), t, bindings, active)
     j = staged.join(att.outcomes.select("request_id", F.col("outcome").alias("_att"), "shipment_id"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_att"))
@@ -88,16 +95,16 @@ def gps_ingest(requests: DataFrame, t: Tables, auth=None, bindings=None, active=
 
 
 def scan_ingest(requests: DataFrame, t: Tables, matched_elsewhere: DataFrame | None = None, auth=None,
-                bindings=None, created=None) -> IngestRun:
+                bindings=None, inbound=None) -> IngestRun:
     """All RFID scan submissions through authentication, permission, validation and matching.
 
     ``matched_elsewhere`` names lines already matched by scans that are not in
     ``t.rfid_scans`` yet (earlier micro-batches of a stream).  ``bindings`` and
-    ``created`` are those of :func:`~cargowatch.operators.shipments.match_scans`.
+    ``inbound`` are those of :func:`~cargowatch.operators.shipments.match_scans`.
     """
     auth, staged, accepted = _stages(requests, t, RFID_ENDPOINT, validate_scans(requests), auth)
     scans = S.scan_submissions(requests.join(accepted, "request_id", "left_semi"))
-    m = S.match_scans(scans, t, matched_elsewhere, bindings, created)
+    m = S.match_scans(scans, t, matched_elsewhere, bindings, inbound)
     j = staged.join(m.outcomes.withColumnRenamed("outcome", "_match"), "request_id", "left")
     outcome = F.coalesce(F.col("_stage"), F.col("_match"))
     rec = outcome == "recorded"
@@ -144,13 +151,12 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     """Apply the whole request log to all tables; one outcome per request and the resulting tables.
 
     A device request meets its device as registered, approved, bound,
-    blacklisted and keyed when it arrives, and a ping or scan the shipments
-    created by then.  After ingest come manual status changes, delivery completion,
-    deletion of pending shipments and catalog changes (creation, patches,
-    deletion), each family in arrival order over the tables that the one
-    before left.
+    blacklisted and keyed when it arrives, and every ping, scan, status
+    change, completion and deletion the shipments as the requests before it
+    left them.  Catalog changes (creation, patches, deletion) follow, each
+    family in arrival order over the tables that the one before left.
     """
-    from cargowatch.operators import admin, products
+    from cargowatch.operators import admin, lifetimes, products
     from cargowatch.operators.auth import apply_device_state
     from cargowatch.session import materialize
 
@@ -177,28 +183,41 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
 
     auth = authenticate(requests, t_reg, steps=steps)
     bindings = S.bindings_over_time(t_reg, steps)
-    gps = gps_ingest(requests, t_reg, auth=auth, bindings=bindings,
-                     active=S.newest_active_over_time(t, created.shipments, "truck_id"))
-    scans = scan_ingest(requests, t_reg, auth=auth, bindings=bindings, created=created)
+    stages = gps_stages(requests, t_reg, auth)
+    pings = S.join_held(stages[1].filter(F.col("_stage").isNull()), bindings, "esp_device_id").filter("bound_to_id is not null")
+    followed = cut(lifetimes.follow_trucks(
+        requests, t.shipments, created.shipments, pings.select(F.col("bound_to_id").alias("key"), "received_at", "request_id")
+    ))
+    all_items = t.shipment_items.unionByName(created.items)
+    gps = gps_ingest(requests, t_reg, bindings=bindings, active=cut(lifetimes.newest_of_trucks(followed)), stages=stages)
+    inbound = lifetimes.newest_of_sites(followed, t.shipments, created.shipments, all_items)
+    scans = scan_ingest(requests, t_reg, auth=auth, bindings=bindings, inbound=tuple(map(cut, inbound)))
     gps_out, scan_out = cut(gps.outcomes), cut(scans.outcomes)
     t2 = t.replace(
         gps_tracking=t.gps_tracking.unionByName(cut(gps.new_rows)),
         rfid_scans=t.rfid_scans.unionByName(cut(scans.new_rows)),
-        shipments=cut(S.apply_started(t.shipments.unionByName(created.shipments), gps.started)),
-        shipment_items=cut(t.shipment_items.unionByName(created.items)),
+        shipments=cut(t.shipments.unionByName(created.shipments)),
+        shipment_items=cut(all_items),
         esp_devices=cut(apply_device_state(rotated.devices, auth.device_state)),
         esp_auth_log=t.esp_auth_log.unionByName(auth.auth_log),
     )
-    status = S.transition_shipments(requests, t2)
-    t3 = t2.replace(shipments=cut(status.shipments))
-    verified = S.verify_deliveries(S.completion_targets(requests), t3, as_of)
+
+    def effective(outcome: str) -> DataFrame:
+        # Requests that changed their shipment; no two of one kind do so to the same shipment.
+        return requests.join(followed.filter(F.col("outcome") == outcome).select("request_id"), "request_id", "left_semi")
+
+    updated, ended, removed_by = effective("updated"), effective("ended"), effective("deleted")
+    started = followed.filter(F.col("outcome") == "started").select(
+        F.col("newest_shipment").alias("shipment_id"), F.col("received_at").alias("started_at")
+    )
+    t3 = t2.replace(shipments=cut(S.apply_started(S.transition_shipments(updated, t2).shipments, started)))
+    verified = S.verify_deliveries(S.completion_targets(ended), t3, as_of)
     t4 = t3.replace(
         shipments=cut(verified.shipments),
         shipment_items=cut(_replace_rows(t3.shipment_items, verified.items)),
         missing_products_log=cut(t3.missing_products_log.unionByName(verified.losses)),
     )
-    deleted = S.delete_pending_shipments(requests, t4)
-    t6 = t4.replace(**deleted.tables)
+    t6 = t4.replace(**S.delete_pending_shipments(removed_by, t4).tables)
     made = products.create_products(requests, t6)
     patched = products.update_products(requests, t6.replace(products=cut(made.products)))
     removed = products.delete_products(requests, t6.replace(products=patched.products))
@@ -215,11 +234,21 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
             "request_id", F.lit(family).alias("family"), F.coalesce(F.col("outcome"), F.lit(missing)).alias("outcome")
         )
 
-    completion = per_request(
-        "POST", S.COMPLETE_PATH, "shipment_id",
-        verified.verdicts.select("shipment_id", F.col("verification_status").alias("outcome")),
-        "completion", "not_eligible",
+    def per_change(method: str, pattern: str, family: str, missing: str):
+        found = followed.filter("event not in ('known', 'ping')").select("request_id", "outcome", "shipment_id")
+        return requests.filter((F.col("method") == method) & F.col("endpoint").rlike(pattern)).join(
+            found, "request_id", "left"
+        ).select("request_id", F.lit(family).alias("family"), F.coalesce("outcome", F.lit(missing)).alias("outcome"), "shipment_id")
+
+    body_status = P.as_string(P.field("status"))
+    valid = P.with_body(requests).filter(body_status.isin("in_transit", "cancelled")).select("request_id", F.lit(True).alias("_valid"))
+    status_out = per_change("PUT", S.SHIPMENT_PATH, "shipment_status", "not_updatable").join(valid, "request_id", "left").select(
+        "request_id", "family", F.when(F.col("_valid"), F.col("outcome")).otherwise("invalid_status").alias("outcome")
     )
+    deletion = per_change("DELETE", S.SHIPMENT_PATH, "shipment_delete", "not_found").drop("shipment_id")
+    completion = per_change("POST", S.COMPLETE_PATH, "completion", "not_eligible").join(
+        verified.verdicts.select("shipment_id", "verification_status"), "shipment_id", "left"
+    ).select("request_id", "family", F.when(F.col("outcome") == "ended", F.col("verification_status")).otherwise(F.col("outcome")).alias("outcome"))
     patched_out = per_request(
         "PUT", products.PRODUCT_PATH, "id", patched.outcomes.select("id", F.lit("updated").alias("outcome")),
         "product_update", "unchanged",
@@ -229,7 +258,7 @@ def replay_requests(requests: DataFrame, t: Tables, as_of) -> Replay:
     )
     parts = [
         tag(gps_out, "gps"), tag(scan_out, "scan"), tag(created.outcomes, "shipment_create"),
-        tag(status.outcomes, "shipment_status"), completion, tag(deleted.outcomes, "shipment_delete"),
+        status_out, completion, deletion,
         tag(registered.outcomes, "device_register"), tag(approved.outcomes, "device_approve"),
         tag(bound.outcomes, "device_bind"), tag(blacklisted.outcomes, "device_blacklist"),
         tag(rotated.outcomes, "device_rotate_key"), tag(made.outcomes, "product_create"), patched_out, deleted_out,

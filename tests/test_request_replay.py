@@ -5,6 +5,9 @@ All devices, keys and requests are made up for the tests.
 
 import hashlib
 import json
+import random
+from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -128,3 +131,88 @@ def test_scan_meets_the_lines_created_by_then(spark, fleet):
     new = next(r["id"] for r in tables["shipments"].collect() if r["id"] not in ("s1", "s2"))
     found = [(r["shipment_id"], r["is_matched"]) for r in tables["rfid_scans"].orderBy("scan_timestamp").collect()]
     assert found == [("s1", False), (new, True), (new, False)]
+
+
+def device(name, kind, asset):
+    return dict(id=name, esp_device_id=name, company_id="c1", device_type=kind, api_key_hash=digest("k"), is_active=True,
+                is_approved=True, bound_to_type="truck" if kind == "gps_tracker" else "destination", bound_to_id=asset,
+                permissions=dict(can_send_gps=True, can_send_rfid=True))
+
+
+def change(rid, shipment, action):
+    path = f"/api/shipments/{shipment}"
+    if action == "complete":
+        return request(rid, None, endpoint=f"{path}/complete", device=None, key=None, user="u1")
+    if action == "delete":
+        return request(rid, None, method="DELETE", endpoint=path, device=None, key=None, user="u1")
+    return request(rid, json.dumps(dict(status=action)), method="PUT", endpoint=path, device=None, key=None, user="u1")
+
+
+def in_sequence(log, shipments):
+    """Apply the log to (id -> [created, truck, status]) one request at a time; pings and scans name the shipment they reach."""
+    found, live = {}, {k: list(v) for k, v in shipments.items()}
+    for rid, kind, target in log:
+        status = live[target][2] if target in live else None
+        active = status in ("pending", "in_transit")
+        if kind in ("ping", "scan"):
+            reached = max(((v[0], k) for k, v in live.items() if v[2] in ("pending", "in_transit") and kind in ("scan", v[1] == target and "ping")),
+                          default=(None, None))[1]
+            found[rid] = reached
+            if kind == "ping" and reached:
+                live[reached][2] = "in_transit"
+        elif kind == "delete":
+            found[rid] = "deleted" if status == "pending" else "not_pending" if status else "not_found"
+            if status == "pending":
+                del live[target]
+        elif kind == "complete":
+            found[rid] = "complete" if active else "not_eligible"
+            live.get(target, [0, 0, 0])[2] = "delivered" if active else status
+        else:
+            found[rid] = "updated" if status == "pending" else "not_updatable"
+            if status == "pending":
+                live[target][2] = kind
+    return found, {k: v[2] for k, v in live.items()}
+
+
+def test_requests_meet_shipments_as_earlier_ones_left_them(spark):
+    rng = random.Random(7)
+    shipments = {f"s{k:02}": (T0 - timedelta(hours=k % 9), f"truck-{k % 3}", rng.choice(["pending", "pending", "in_transit", "delivered"]))
+                 for k in range(36)}
+    log = []
+    for rid in range(1, 241):
+        kind = rng.choice(["ping", "ping", "scan", "delete", "complete", "cancelled", "in_transit"])
+        target = f"truck-{rng.randrange(3)}" if kind == "ping" else rng.choice([*shipments, "unknown"])
+        log.append((rid, kind, target))
+    expected, statuses = in_sequence(log, shipments)
+    sent = [
+        request(rid, PING, device=target) if kind == "ping"
+        else request(rid, '{"rfid_tag": "TAG"}', endpoint="/api/devices/rfid/scan", device="reader") if kind == "scan"
+        else change(rid, target, kind) for rid, kind, target in log
+    ]
+    outcomes, tables = replay(
+        spark, sent, companies=[dict(id="c1")],
+        esp_devices=[device("reader", "rfid_reader", "site"), *(device(f"truck-{k}", "gps_tracker", f"truck-{k}") for k in range(3))],
+        shipments=[dict(id=k, created_at=at, truck_id=truck, status=status, destination_id="site") for k, (at, truck, status) in shipments.items()],
+    )
+    devices = [r for r, kind, _ in log if kind in ("ping", "scan")]
+    assert {r: outcomes[r] == "recorded" for r in devices} == {r: expected[r] is not None for r in devices}
+    assert {r: o for r, o in outcomes.items() if r not in devices} == {r: o for r, o in expected.items() if r not in devices}
+    assert {r["id"]: r["status"] for r in tables["shipments"].collect()} == statuses
+    at = {T0 + timedelta(seconds=r): expected[r] for r, kind, _ in log if kind == "ping" and expected[r]}
+    assert {r["timestamp"]: r["shipment_id"] for r in tables["gps_tracking"].collect()} == at
+    at = {T0 + timedelta(seconds=r): expected[r] for r, kind, _ in log if kind == "scan" and expected[r] in statuses}
+    assert {r["scan_timestamp"]: r["shipment_id"] for r in tables["rfid_scans"].collect()} == at
+
+
+def test_scan_of_a_line_reaches_the_older_shipment_once_the_newer_ended(spark):
+    shipments = [dict(id=k, truck_id=k, status="pending", created_at=T0 - timedelta(hours=age), destination_id="site")
+                 for k, age in (("old", 2), ("new", 1))]
+    lines = [dict(id=f"line-{k}", shipment_id=k, product_id="p", quantity=Decimal(1), rfid_tag="TAG") for k in ("old", "new")]
+    scan = dict(endpoint="/api/devices/rfid/scan", device="reader")
+    outcomes, tables = replay(spark, [
+        request(1, '{"rfid_tag": "TAG"}', **scan), change(2, "new", "complete"), request(3, '{"rfid_tag": "TAG"}', **scan),
+        change(4, "old", "cancelled"), request(5, '{"rfid_tag": "TAG"}', **scan), change(6, "new", "complete"), change(7, "old", "lost"),
+    ], companies=[dict(id="c1")], esp_devices=[device("reader", "rfid_reader", "site")], shipments=shipments, shipment_items=lines)
+    assert outcomes == {1: "recorded", 2: "complete", 3: "recorded", 4: "updated", 5: "rejected", 6: "not_eligible", 7: "invalid_status"}
+    assert [(r["shipment_item_id"], r["is_matched"]) for r in tables["rfid_scans"].orderBy("scan_timestamp").collect()] == [
+        ("line-new", True), ("line-old", True)]
