@@ -66,7 +66,6 @@ def judge(docs: DataFrame, rules=RULES) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words, lines = F.col("words"), F.col("lines")
     per_word = lambda x: x / F.greatest(F.size(words), F.lit(1))
-    stop_words = F.array(*map(F.lit, STOP_WORDS))
     measured = docs.select(
         "doc_id", text.alias("text"), words_of(F.col("text")).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, " \t\x0b\x0c\r", "")) > 0).alias("lines"),
@@ -74,7 +73,7 @@ def judge(docs: DataFrame, rules=RULES) -> DataFrame:
         "doc_id", F.size(words).cast("long").alias("n_words"), (F.length("text") - _number_of(F.col("text"), " \t\n\x0b\x0c\r")).cast("long").alias("word_chars"),
         _number_of(F.col("text"), "#*$%&|<>").cast("long").alias("n_symbols"), (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         repeated_words(words).alias("n_repeat_words"), per_word(_number_of(F.col("text"), "!")).alias("exclamations_per_word"),
-        per_word(F.size(F.filter(words, lambda w: F.array_contains(stop_words, F.lower(w))))).alias("stop_word_share"), F.size(lines).alias("n_lines"),
+        per_word(F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS)))).alias("stop_word_share"), F.size(lines).alias("n_lines"),
     )
     per_word = lambda x: F.col(x) / F.greatest("n_words", F.lit(1))
     measured = measured.select(

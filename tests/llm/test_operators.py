@@ -154,6 +154,19 @@ def test_mix_meets_targets(spark):
     assert all(abs(taken[s] - t) <= 50 for s, (_, t) in target.items())
 
 
+def test_positions_follow_the_demand_for_a_source(spark):
+    """When a document is read, the words of its source read so far are what its schedule asks for by then."""
+    rows = [(k, "abc"[k % 3], k % 41) for k in range(900)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, words long"), F.col("words")).select("document.source", "size", "target", "positions").collect()
+    for source, early in (("a", 1.5), ("b", 1.0), ("c", 0.5)):
+        reads, so_far = sorted((p, r.size, r.target) for r in found if r.source == source for p in r.positions), 0
+        assert len(reads) > 100
+        for position, size, target in reads:
+            demand = early * position + (1 - early) * position**2
+            assert demand * target == pytest.approx(so_far + size / 2, abs=0.01)
+            so_far += size
+
+
 def test_training_order_keeps_columns(docs):
     ordered = mixing.in_training_order(docs)
     assert ordered.columns == docs.columns and 0 < ordered.count() <= 3 * docs.count()
@@ -185,6 +198,31 @@ def test_rule_measures(docs):
         assert (found[i].n_words, found[i].word_chars, found[i].n_repeat_words, found[i].base_failed) == (len(w), sum(map(len, w)), len(again), failed)
 
 
+def test_rule_verdicts(spark):
+    """Made-up texts that each break one rule or none, judged again in plain Python."""
+    good = " ".join(f"the{k} of word{k}" for k in range(30))
+    texts = [good, good + " #|<" * 40, good + " !!!!" * 30, good + "\n x of \n" + "same line\n" * 9, good.replace(" of ", " off "), " ".join(f"a{k % 10} {k % 7}" for k in range(70)),
+             " ".join(f"extraordinarily{k}long of" + "x" * 40 for k in range(60)), good.replace(" of ", " OF ") + "\n\n \t\n", None]
+    found = rows_by_id(quality_rules.judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    kept = []
+    for i, t in enumerate(texts):
+        t = t or ""
+        w = [x for x in re.split(r"[\x20\x09-\x0D]+", t) if x]
+        lines = [x for x in t.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        symbols, n = sum(x in "#*$%&|<>" for x in t), max(len(w), 1)
+        measures = dict(
+            chars_per_word=sum(map(len, w)) / n, symbols_per_word=symbols / n, exclamations_per_word=t.count("!") / n,
+            stop_word_share=sum(x.lower() in quality_rules.STOP_WORDS for x in w) / n,
+            duplicate_line_share=(len(lines) - len(set(lines))) / max(len(lines), 1),
+        )
+        assert (found[i].n_symbols, found[i].n_dup_lines) == (symbols, len(lines) - len(set(lines)))
+        assert {m: found[i][m] for m in measures} == pytest.approx(measures)
+        meets = all(measures[m] >= x if sign == ">=" else measures[m] <= x for m, sign, x in quality_rules.RULES)
+        assert found[i].kept == (meets and not found[i].base_failed)
+        kept += [i] * found[i].kept
+    assert kept == [0, 7]
+
+
 def test_word_frequencies_and_model(docs):
     found = rows_by_id(language_model.score_texts(docs, F.col("doc_id") % 4 != 0))
     tokens = {i: [*lowered(t), None] for i, t in corpus()}
@@ -219,6 +257,39 @@ def test_segments_by_hand():
     assert toxicity.top_segments([0, 3], [2.0, 3.0], 0.5) == [(0, 3, 4.0)]
 
 
+def test_segments_equal_repeated_search_for_the_best():
+    """The best passage, then the best ones left and right of it, and so on, found by trying all."""
+    dice = random.Random(9)
+
+    def best(words, begin, end):
+        tried = [(sum(words[a : b + 1]), a, b) for a in range(begin, end) for b in range(a, end)]
+        score, a, b = max(tried, default=(0, 0, 0))
+        return [*best(words, begin, a), (a, b, score), *best(words, b + 1, end)] if score > 0 else []
+
+    for _ in range(60):
+        places = sorted(dice.sample(range(24), dice.randrange(1, 12)))
+        scores = [dice.uniform(0.1, 3) for _ in places]
+        words = [-0.35] * 24
+        for place, score in zip(places, scores):
+            words[place] = score
+        found, expected = toxicity.top_segments(places, scores, 0.35), best(words, 0, 24)
+        assert [x[:2] for x in found] == [x[:2] for x in expected]
+        assert [x[2] for x in found] == pytest.approx([x[2] for x in expected])
+
+
+def test_factorisation_machine_equals_the_sum_over_pairs():
+    rng = np.random.default_rng(3)
+    model = factorisation.FactorisationMachine(rng.normal(0, 0.5, (factorisation.FEATURES + 1, factorisation.RANK + 1)).astype(np.float32))
+    rows = np.repeat([0, 1, 3], [5, 1, 9])
+    numbers, values = rng.integers(0, factorisation.FEATURES, len(rows)), rng.random(len(rows)).astype(np.float32)
+    expected = []
+    for row in range(4):
+        held = [(values[k], model.parameters[numbers[k]].astype(float)) for k in np.flatnonzero(rows == row)]
+        pairs = sum(x * y * (v[1:] @ w[1:]) for k, (x, v) in enumerate(held) for y, w in held[:k])
+        expected.append(model.parameters[-1, 0] + sum(x * v[0] for x, v in held) + pairs)
+    assert model.margins(numbers, values, rows, 4)[0] == pytest.approx(np.array(expected), rel=1e-4, abs=1e-4)
+
+
 def test_classifiers_on_held_out_texts(spark):
     """Made-up insults mark the toxic texts, and made-up clutter the poor ones."""
     dice = random.Random(8)
