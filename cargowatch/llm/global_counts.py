@@ -7,6 +7,10 @@ packed arrays; the owners of the keys add up what the cells hold and answer only
 too.  A very common key therefore costs one entry per cell, never one per occurrence, and no task or driver sees
 more than its share.
 
+A cell sends ``FAN_OUT`` rows per family at most.  Where there are more owners, a row is for a range of them:
+neighbouring cells add up what they hold in it, ask together among its smaller ranges, and pass the answer back.  Rows
+thus grow with the number of cells, not with its square.
+
 Keys come in families (words and word pairs, say), each counted on its own.  A family of ``short`` keys travels as
 32 bits beside the owner: a few keys in ten thousand then share a count, which suits filters and estimates.
 """
@@ -15,24 +19,43 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargowatch.llm.text import mixed
+from cargowatch.session import materialize
 
 CELL = "_cell"
 REQUEST = "_cell int, family int, owner int, keys binary, weights binary"
 _ANSWER = "_cell int, family int, owner int, keys binary, counts binary, distinct_keys long, total long"
 PIECE = 16 << 20  # bytes of text whose keys are counted at once
+FAN_OUT = 256  # ranges of owners that one cell, or group of cells, sends rows to
 _LOW = np.uint64(0xFFFFFFFF)
 
 #: The 64-bit keys of one family and, if they don't count as one each, their weights.
 Keys = tuple[np.ndarray, np.ndarray | None]
 
 
+class Owners(NamedTuple):
+    """How many owners share the keys, and how many neighbouring ones a cell's row is for."""
+
+    number: int
+    span: int
+
+
+def owners_for(docs: DataFrame) -> Owners:
+    """As many owners as shuffle partitions."""
+    number, span = _partitions(docs), 1
+    while span * FAN_OUT < number:
+        span *= FAN_OUT
+    return Owners(number, span)
+
+
 @dataclass
 class Counts:
     """Corpus-wide totals of one family's keys that a cell holds, and of all its keys."""
@@ -64,11 +87,23 @@ def _summed(keys: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, n
     return distinct, np.rint(np.bincount(at, weights, len(distinct))).astype(np.int64)
 
 
-def _local(keys: Keys, owners: int, short: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A cell's distinct keys, their weights, and where each owner's range begins."""
-    distinct, weights = _summed(_placed(keys[0], owners, short), keys[1])
-    of = distinct >> np.uint64(32) if short else _owner(distinct, owners)
-    return distinct, weights, np.searchsorted(of, np.arange(owners + 1, dtype=np.uint64))
+def _edges(distinct: np.ndarray, owners: Owners, short: bool, first: int = 0, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The first owner of every range from ``first`` to ``last``, and where the ranges begin and end in sorted keys."""
+    last = owners.number if last is None else last
+    of = distinct >> np.uint64(32) if short else _owner(distinct, owners.number)
+    begins = np.arange(first, last, owners.span)
+    return begins, np.searchsorted(of, np.append(begins, last).astype(np.uint64))
+
+
+def _rows(cell: int, family: int, keys: np.ndarray, weights: np.ndarray, edges: tuple[np.ndarray, np.ndarray], low: bool) -> list[tuple]:
+    """One row per range of owners; ``low`` keys are sent as their lower half, the owner being the upper."""
+    sent, (begins, at) = (keys & _LOW).astype(np.uint32) if low else keys, edges
+    return [(cell, family, k, sent[a:b].tobytes(), weights[a:b].tobytes()) for k, a, b in zip(begins.tolist(), at[:-1], at[1:])]
+
+
+def _request_table(rows: list[tuple]) -> pa.Table:
+    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
+    return pa.table({n: pa.array(x, kind) for n, x, kind in zip((CELL, "family", "owner", "keys", "weights"), zip(*rows), kinds)})
 
 
 def in_cells(docs: DataFrame, share: float = 1.0) -> DataFrame:
@@ -84,20 +119,19 @@ def _partitions(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def request_rows(cell: int, families: list[Keys], owners: int, short: tuple[bool, ...]) -> pa.Table:
-    """One row per family and owner with a cell's distinct keys and weights."""
+def request_rows(cell: int, families: list[Keys], owners: Owners, short: tuple[bool, ...]) -> pa.Table:
+    """One row per family and range of owners with a cell's distinct keys and weights."""
     rows = []
     for family, keys in enumerate(families):
-        distinct, weights, bounds = _local(keys, owners, short[family])
-        sent = (distinct & _LOW).astype(np.uint32) if short[family] else distinct
-        rows += [(cell, family, k, sent[a:b].tobytes(), weights[a:b].astype(np.uint32).tobytes()) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
-    kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
-    return pa.table({n: pa.array(x, kind) for n, x, kind in zip((CELL, "family", "owner", "keys", "weights"), zip(*rows), kinds)})
+        distinct, weights = _summed(_placed(keys[0], owners.number, short[family]), keys[1])
+        edges = _edges(distinct, owners, short[family])
+        rows += _rows(cell, family, distinct, weights.astype(np.uint32), edges, short[family] and owners.span == 1)
+    return _request_table(rows)
 
 
 def requests(docs: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], short: tuple[bool, ...]) -> DataFrame:
     """The requests of every cell for all of its keys."""
-    owners = _partitions(docs)
+    owners = owners_for(docs)
 
     def ask(table: pa.Table) -> pa.Table:
         return request_rows(table[CELL][0].as_py(), keys_of(table), owners, short)
@@ -106,25 +140,44 @@ def requests(docs: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], short:
 
 
 def counted_only(docs: DataFrame, keys_of: Callable[[pa.Table], list[Keys]], short: tuple[bool, ...]) -> DataFrame:
-    """Requests that count the keys of ``docs`` where they are stored.  Their cell is below zero and gets no answer."""
-    owners = _partitions(docs)
+    """Requests that count the keys of ``docs`` where they are stored.  Their cells are below zero and get no answer."""
+    owners = owners_for(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = -1 - TaskContext.get().partitionId()
         for batch in batches:
             rows = -(-batch.num_rows // (1 + batch.nbytes // PIECE))
             for begin in range(0, batch.num_rows, max(rows, 1)):
-                yield from request_rows(-1, keys_of(pa.Table.from_batches([batch.slice(begin, rows)])), owners, short).to_batches()
+                yield from request_rows(cell, keys_of(pa.Table.from_batches([batch.slice(begin, rows)])), owners, short).to_batches()
 
     return docs.mapInArrow(ask, REQUEST)
 
 
-def _add_up(short: tuple[bool, ...]) -> Callable[[pa.Table], pa.Table]:
-    def add_up(asked: pa.Table) -> pa.Table:
-        kind = np.uint32 if short[asked["family"][0].as_py()] else np.uint64
-        parts = [np.frombuffer(x.as_py(), kind) for x in asked["keys"]]
-        own = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in asked["weights"]]).astype(np.int64)
+def _held(asked: pa.Table, low: bool, kind: type) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of every request, and the weights of all of them."""
+    parts = [np.frombuffer(x.as_py(), np.uint32 if low else np.uint64) for x in asked["keys"]]
+    return parts, np.concatenate([np.frombuffer(x.as_py(), kind) for x in asked["weights"]]).astype(np.int64)
+
+
+def _add_up(short: tuple[bool, ...], span: int, kind: type, below: int = 0) -> Callable[..., pa.Table]:
+    """Tell each cell the sums of its keys where other cells hold them too.
+
+    For ranges of several owners, the sums of all other cells come from ``replies`` of ranges of ``below`` owners.
+    """
+
+    def add_up(asked: pa.Table, replies: pa.Table | None) -> pa.Table:
+        is_short = short[asked["family"][0].as_py()]
+        parts, own = _held(asked, is_short and span == 1, kind)
         distinct, at = np.unique(np.concatenate(parts), return_inverse=True)
         sums = np.rint(np.bincount(at, own, len(distinct))).astype(np.int64)
+        n_keys, n_all = int((sums > 0).sum()), int(sums.sum())
+        if replies is not None:
+            n_keys, n_all = (sum(replies[c].to_pylist()) for c in ("distinct_keys", "total"))
+            for owner, keys, counts in zip(*(replies[c].to_pylist() for c in ("owner", "keys", "counts"))):
+                known = np.frombuffer(keys, np.uint32 if is_short and below == 1 else np.uint64).astype(np.uint64)
+                if is_short and below == 1:
+                    known |= np.uint64(owner << 32)
+                sums[np.searchsorted(distinct, known)] = np.frombuffer(counts, np.int64)
         total = sums[at]
         news, ends = total != own, np.cumsum([0, *map(len, parts)])
         keys, counts = [], []
@@ -137,9 +190,29 @@ def _add_up(short: tuple[bool, ...]) -> Callable[[pa.Table], pa.Table]:
         n = len(keys)
         return asked.select([CELL, "family", "owner"]).filter(pa.array(answered)).append_column("keys", pa.array(keys, pa.binary())).append_column(
             "counts", pa.array(counts, pa.binary())
-        ).append_column("distinct_keys", pa.array([int((sums > 0).sum())] * n, pa.int64())).append_column("total", pa.array([int(sums.sum())] * n, pa.int64()))
+        ).append_column("distinct_keys", pa.array([n_keys] * n, pa.int64())).append_column("total", pa.array([n_all] * n, pa.int64()))
+
+    return add_up if below else lambda asked: add_up(asked, None)
+
+
+def _answers(asked: DataFrame, owners: Owners, short: tuple[bool, ...], kind: type = np.uint32) -> DataFrame:
+    """What the owners answer to each request; ``kind`` is the type of the requests' weights."""
+    if owners.span == 1:
+        return asked.groupBy("family", "owner").applyInArrow(_add_up(short, 1, kind), _ANSWER)
+    fan_out, smaller = FAN_OUT, Owners(owners.number, owners.span // FAN_OUT)
+
+    def ask_together(near: pa.Table) -> pa.Table:
+        cell, family, first = (near[c][0].as_py() for c in (CELL, "family", "owner"))
+        parts, own = _held(near, False, kind)
+        distinct, sums = _summed(np.concatenate(parts), own)
+        edges = _edges(distinct, smaller, short[family], first, min(first + owners.span, owners.number))
+        return _request_table(_rows(cell // fan_out, family, distinct, sums, edges, short[family] and smaller.span == 1))
 
-    return add_up
+    asked = materialize(asked, "key-requests")
+    near = F.floor(F.col(CELL) / fan_out).cast("int").alias("near")
+    replies = _answers(asked.groupBy(near, "family", "owner").applyInArrow(ask_together, REQUEST), smaller, short, np.int64)
+    back = replies.groupBy(CELL, "family", F.col("owner") - F.col("owner") % owners.span)
+    return asked.where(F.col(CELL) >= 0).groupBy(near, "family", "owner").cogroup(back).applyInArrow(_add_up(short, owners.span, kind, smaller.span), _ANSWER)
 
 
 def with_global_counts(
@@ -156,23 +229,23 @@ def with_global_counts(
     ``short`` says which families are short.  ``asked`` may hold the requests (see :func:`request_rows`) if they
     are for some of the keys only, the counts of others then being those within the cell, or if more documents count.
     """
-    owners = _partitions(docs)
+    owners = owners_for(docs)
 
     def merge(table: pa.Table, replies: pa.Table) -> pa.Table:
         found, bounds = [], []
         for family, keys in enumerate(keys_of(table)):
-            distinct, weights, ranges = _local(keys, owners, short[family])
-            found.append(Counts(distinct, weights, owners, short[family]))
-            bounds.append(ranges)
+            distinct, weights = _summed(_placed(keys[0], owners.number, short[family]), keys[1])
+            found.append(Counts(distinct, weights, owners.number, short[family]))
+            bounds.append(_edges(distinct, owners, short[family])[1])
         for reply in replies.to_pylist():
             own, ranges = found[reply["family"]], bounds[reply["family"]]
-            begin, end = ranges[reply["owner"]], ranges[reply["owner"] + 1]
-            known = np.frombuffer(reply["keys"], np.uint32 if own.short else np.uint64)
-            held = (own.keys[begin:end] & _LOW).astype(np.uint32) if own.short else own.keys[begin:end]
+            begin, end = ranges[reply["owner"] // owners.span :][:2]
+            low = own.short and owners.span == 1
+            known = np.frombuffer(reply["keys"], np.uint32 if low else np.uint64)
+            held = (own.keys[begin:end] & _LOW).astype(np.uint32) if low else own.keys[begin:end]
             own.counts[begin + np.searchsorted(held, known)] = np.frombuffer(reply["counts"], np.int64)
             own.distinct_keys, own.total = own.distinct_keys + reply["distinct_keys"], own.total + reply["total"]
         return finish(table, found)
 
     asked = requests(docs, keys_of, short) if asked is None else asked
-    answers = asked.groupBy("family", "owner").applyInArrow(_add_up(short), _ANSWER)
-    return docs.groupBy(CELL).cogroup(answers.groupBy(CELL)).applyInArrow(merge, schema)
+    return docs.groupBy(CELL).cogroup(_answers(asked, owners, short).groupBy(CELL)).applyInArrow(merge, schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cargowatch.llm.global_counts import CELL, REQUEST, Counts, Keys, in_cells, request_rows, with_global_counts
+from cargowatch.llm.global_counts import CELL, REQUEST, Counts, Keys, in_cells, owners_for, request_rows, with_global_counts
 from cargowatch.llm.text import hashed_words, mixed, powers
 
 ROUNDS = 5
@@ -94,7 +94,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     Returns doc_id, n_words, n_removed and kept_text: the kept words joined by one space.
     """
     cells = in_cells(docs.select("doc_id", "text"))
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    owners = owners_for(docs)
 
     def symbol_keys(table: pa.Table) -> list[Keys]:
         return [(_Cell(table, window).symbols()[0], None)]
