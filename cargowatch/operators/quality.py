@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cargowatch.functions import as_of_literal
 from cargowatch.model import ACTIVE_STATUSES, COMPLETED_STATUSES, DOMAIN_TABLES, SHIPMENT_STATUSES, Tables
+from cargowatch.session import materialize
 
 
 
@@ -240,12 +241,12 @@ def truck_link_violations(t: Tables) -> DataFrame:
 def constraint_violations(t: Tables) -> DataFrame:
     """One row per (table, rule, row) that breaks a NOT NULL, length, enum, key or reference rule.
 
-    Row rules are evaluated in one projection per table.  Key rules explode
-    every keyed column of a table into (column, value, row) triples and count
-    them in one aggregation per table, reporting every row of a repeated
-    value.  Reference rules gather every child column that points at the same
-    parent and anti-join them against the parent once.  NULL passes enum,
-    unique and reference rules.
+    Row rules are evaluated in one projection per table.  For key and
+    reference rules, only what may break them travels with its row: first
+    hashes of keys are counted, and the distinct references looked up in their
+    parents; what repeats or is missing is stored, so that Spark knows its size
+    and broadcasts it to the rows while it is small.  NULL passes enum, unique
+    and reference rules.
     """
     out: list[DataFrame] = [truck_link_violations(t)]
     for name in NOT_NULL:
@@ -264,38 +265,48 @@ def constraint_violations(t: Tables) -> DataFrame:
             df.select(F.col("id").alias("row_id"), F.explode(F.array_compact(F.array(*checks))).alias("v"))
             .select(F.lit(name).alias("table_name"), "v.rule", "v.column_name", "row_id")
         )
+    return reduce(DataFrame.unionByName, [*out, repeated_keys(t), unknown_references(t)])
 
-        keyed = UNIQUE.get(name, [])
-        if keyed:
-            pairs = df.select(
-                F.col("id").alias("row_id"),
-                F.explode(F.array(*[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in keyed
-                ])).alias("k"),
-            ).select("row_id", "k.column_name", "k.value").filter(F.col("value").isNotNull())
-            repeated = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-            out.append(
-                pairs.join(repeated.select("column_name", "value"), ["column_name", "value"], "left_semi").select(
-                    F.lit(name).alias("table_name"),
-                    F.when(F.col("column_name") == "id", "primary_key").otherwise("unique").alias("rule"),
-                    "column_name", "row_id",
-                )
-            )
 
-    parents: dict[str, list[DataFrame]] = {}
-    for name, refs in FOREIGN_KEYS.items():
-        for c, parent in refs:
-            parents.setdefault(parent, []).append(
-                t.table(name).filter(F.col(c).isNotNull()).select(
-                    F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col("id").alias("row_id"),
-                    F.col(c).alias("ref"),
-                )
-            )
-    for parent, refs in parents.items():
-        keys = t.table(parent).select(F.col("id").alias("ref"))
-        out.append(
-            reduce(DataFrame.unionByName, refs)
-            .join(keys, "ref", "left_anti")
-            .select("table_name", F.lit(f"foreign_key_{parent}").alias("rule"), "column_name", "row_id")
-        )
-    return reduce(DataFrame.unionByName, out)
+def repeated_keys(t: Tables) -> DataFrame:
+    """Every row whose key, or other column that must be unique, holds a value that other rows hold too."""
+    values = reduce(DataFrame.unionByName, [
+        t.table(name).select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+            ])).alias("k"),
+        ).select("table_name", "k.column_name", "k.value", "row_id").filter(F.col("value").isNotNull())
+        for name, columns in UNIQUE.items()
+    ]).withColumn("hash", F.xxhash64("table_name", "column_name", "value"))
+    hashes = values.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash")
+    suspects = materialize(values.join(materialize(hashes, "repeated-hashes"), "hash", "left_semi").drop("hash"), "suspect-keys")
+    key = ["table_name", "column_name", "value"]
+    repeated = suspects.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(*key)
+    return suspects.join(repeated, key, "left_semi").select(
+        "table_name", F.when(F.col("column_name") == "id", "primary_key").otherwise("unique").alias("rule"),
+        "column_name", "row_id",
+    )
+
+
+def unknown_references(t: Tables) -> DataFrame:
+    """Every row and column that names a parent row which isn't stored."""
+    references = reduce(DataFrame.unionByName, [
+        t.table(name).select(
+            F.lit(name).alias("table_name"), F.col("id").alias("row_id"),
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.lit(parent).alias("parent"), F.col(c).alias("ref"))
+                for c, parent in columns
+            ])).alias("r"),
+        ).select("table_name", "row_id", "r.*").filter(F.col("ref").isNotNull())
+        for name, columns in FOREIGN_KEYS.items()
+    ])
+    stored = reduce(DataFrame.unionByName, [
+        t.table(parent).select(F.lit(parent).alias("parent"), F.col("id").alias("ref"))
+        for parent in sorted({parent for columns in FOREIGN_KEYS.values() for _, parent in columns})
+    ])
+    named = references.select("parent", "ref").distinct()
+    missing = materialize(named.join(stored, ["parent", "ref"], "left_anti"), "missing-parents")
+    return references.join(missing, ["parent", "ref"], "left_semi").select(
+        "table_name", F.concat(F.lit("foreign_key_"), "parent").alias("rule"), "column_name", "row_id"
+    )
