@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargowatch.functions import as_of_literal
+
 RECORD = ("table_name", "record_id", "field")
 
 
@@ -68,3 +70,53 @@ def field_history(audit_logs: DataFrame) -> DataFrame:
     return compared.select(*columns, unlogged.alias("unlogged")).unionByName(
         entries.filter(~placed).select(*columns, F.lit(None).cast("boolean").alias("unlogged"))
     )
+
+
+def _plain(value: Column) -> Column:
+    """The field's value as text, numbers without exponent or trailing zeros."""
+    number = F.when(value["floating"], F.coalesce(value["number"].try_cast("decimal(38,18)").cast("string"), value["text"])).otherwise(value["text"])
+    short = F.regexp_replace(F.regexp_replace(number, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.when(value["kind"] == "number", short).when(value["kind"] != "null", value["text"])
+
+
+def undone_changes(audit_logs: DataFrame, moment: str) -> DataFrame:
+    """What records held at ``moment``, for every field that users changed since.
+
+    A field's value is the old value in its first entry since then.  A record
+    whose first entry has no old values was created by it and did not exist.
+    Entries without a time or record are ignored.  First entries are found by
+    partial aggregation, so a record with a very long log is no burden.
+    """
+    since = audit_logs.filter(
+        (F.col("timestamp") >= as_of_literal(moment)) & F.col("table_name").isNotNull() & F.col("record_id").isNotNull()
+    )
+    order = F.struct("timestamp", "id")
+    records = since.groupBy("table_name", "record_id").agg(F.min_by(F.col("old_values").isNotNull(), order).alias("existed"))
+    parsed = since.withColumns({"_old": _fields("old_values"), "_new": _fields("new_values")})
+    keys = F.array_union(F.coalesce(F.map_keys("_old"), F.array()), F.coalesce(F.map_keys("_new"), F.array()))
+    entries = parsed.withColumn("field", F.explode(keys)).withColumn("value", _value("_old"))
+    first = entries.groupBy(*RECORD).agg(F.min_by(F.struct(_plain(F.col("value")).alias("text")), order)["text"].alias("value"))
+    return first.join(records, ["table_name", "record_id"]).select(*RECORD, "existed", F.when(F.col("existed"), F.col("value")).alias("value"))
+
+
+def restored_table(current: DataFrame, undone: DataFrame, name: str) -> DataFrame:
+    """Table ``name`` before the changes in ``undone``, as :func:`undone_changes` returns them.
+
+    Records that did not exist are left out, and deleted ones return with the
+    fields that were logged.  Fields without a change keep their value.
+    """
+    records = undone.filter(F.col("table_name") == name).groupBy("record_id").agg(
+        F.first("existed").alias("_existed"), F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_was")
+    )
+
+    def restored(field) -> Column:
+        if field.name == "id":
+            return F.coalesce("id", "record_id").alias("id")
+        was = F.col("_was")[field.name]
+        nested = field.dataType.typeName() in ("struct", "array", "map")
+        old = F.from_json(was, field.dataType) if nested else was.try_cast(field.dataType)
+        changed = F.coalesce(F.map_contains_key("_was", field.name), F.lit(False))
+        return F.when(changed, old).otherwise(F.col(field.name)).alias(field.name)
+
+    both = current.join(records, current["id"] == records["record_id"], "full")
+    return both.filter(F.coalesce("_existed", F.lit(True))).select(*[restored(f) for f in current.schema.fields])

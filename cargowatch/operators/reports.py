@@ -105,6 +105,36 @@ def missing_products_report(t: Tables) -> DataFrame:
     )
 
 
+def lost_goods_search(t: Tables) -> DataFrame:
+    """Open losses with every scan of the missing goods' tag, to show which turned up since and where.
+
+    A loss without a tag takes that of its manifest line.  Tags are compared
+    without case and outer spaces.  ``astray`` says that the last scan was at
+    another site than the shipment's destination.  Only scans of missing tags
+    are aggregated, and a tag scanned very often costs one row per map task.
+    """
+    tag = lambda column: F.nullif(F.lower(F.trim(column)), F.lit(""))
+    losses = t.missing_products_log.filter(F.col("resolution_status").isin("open", "investigating")).select(
+        F.col("id").alias("loss_id"), "shipment_id", "rfid_tag",
+        F.when(F.col("rfid_tag").isNull(), F.col("shipment_item_id")).alias("line"),
+    )
+    lines = t.shipment_items.select(F.col("id").alias("line"), F.col("rfid_tag").alias("line_tag"))
+    sites = t.shipments.select(
+        F.col("id").alias("shipment_id"), F.col("destination_id").alias("site"), F.lit(True).alias("shipped")
+    )
+    tagged = losses.join(lines, "line", "left").withColumn("tag", tag(F.coalesce("rfid_tag", "line_tag")))
+    scans = t.rfid_scans.select(tag(F.col("rfid_tag")).alias("tag"), "id", "scan_timestamp", "destination_id")
+    seen = scans.join(tagged.select("tag"), "tag", "left_semi").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.max_by(F.struct("scan_timestamp", "destination_id"), F.struct("scan_timestamp", "id")).alias("last"),
+    )
+    return tagged.join(seen, "tag", "left").join(sites, "shipment_id", "left").select(
+        "loss_id", "shipment_id", F.coalesce("sightings", F.lit(0)).alias("sightings"),
+        F.col("last.scan_timestamp").alias("last_seen_at"), F.col("last.destination_id").alias("last_site_id"),
+        F.when(F.col("last").isNotNull() & F.col("shipped"), ~F.col("last.destination_id").eqNullSafe(F.col("site"))).alias("astray"),
+    )
+
+
 def rfid_scan_activity(t: Tables) -> DataFrame:
     """Every scan with its shipment, company, site and product, classified."""
     ships = t.shipments.select(

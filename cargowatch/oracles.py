@@ -19,7 +19,7 @@ ORACLE_NAMES = (
     "current_truck_positions", "recent_device_logs", "alerts", "price_items",
     "geofence_violations", "integrity_report", "gps_expiry", "device_log_expiry", "shipment_archiving",
     "number_shipments", "permitted_requests", "shipment_routes", "monthly_report", "tenant_scope",
-    "tenant_delivery_performance",
+    "tenant_delivery_performance", "tenant_export", "lost_goods_search",
 )
 
 

@@ -26,11 +26,12 @@ from cargowatch.operators import (
     reports,
     retention,
     shipments,
+    tenants,
     tracking,
     validation,
 )
 from cargowatch.plans import ingest
-from cargowatch.session import releasing_cached, scratch_path, use_utc
+from cargowatch.session import materialize, releasing_cached, scratch_path, use_utc
 from cargowatch.sources import layers, sinks
 
 REPORT_AS_OF = "2026-01-01 00:00:00"
@@ -70,6 +71,10 @@ def missing_products_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.missing_products_report(open_tables(spark, root))
 
 
+def lost_goods_search(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lost_goods_search(open_tables(spark, root))
+
+
 def rfid_scan_activity(spark: SparkSession, root: str) -> DataFrame:
     return reports.rfid_scan_activity(open_tables(spark, root))
 
@@ -486,6 +491,21 @@ def audit_field_history(spark: SparkSession, root: str) -> DataFrame:
     return history.field_history(open_tables(spark, root).audit_logs)
 
 
+def restore_as_of(spark: SparkSession, root: str, moment: str = "2025-07-01 00:00:00", out_root: str | None = None) -> DataFrame:
+    """What users changed since ``moment``, undone: publishes products, trucks and shipments as they stood then."""
+    t = open_tables(spark, root)
+    undone = materialize(history.undone_changes(t.audit_logs, moment), "undone-changes")
+    names = ("products", "trucks", "shipments")
+    return applied(undone, {name: history.restored_table(t.table(name), undone, name) for name in names}, out_root)
+
+
+def tenant_export(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Export every owner's rows of all tables, each owner's in folders of their own, and count them."""
+    rows = tenants.tenant_rows(open_tables(spark, root))
+    tenants.export_tenants(rows, out_root or scratch_path(spark, "tenant-export"))
+    return tenants.rows_per_tenant(rows)
+
+
 def arrival_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Expected arrival and delay of every shipment in transit."""
     return forecasts.arrival_forecast(open_tables(spark, root).shipments)

@@ -54,7 +54,7 @@ def same(a, b) -> bool:
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in DOMAIN_TABLES:
+    for name in (*DOMAIN_TABLES, "audit_logs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
