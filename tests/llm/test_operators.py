@@ -88,6 +88,15 @@ def test_similar_sets(docs, words, percent):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_long_patterned_words_differ(spark):
+    """Made-up words: a pattern that goes on with its own mirror image, and the same with both letters swapped."""
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    texts = ["".join("ab"[b ^ swap] for b in bits[:length]) for length in (1024, 2048) for swap in (0, 1)]
+    docs = spark.createDataFrame([*enumerate(texts), (4, texts[0].upper())], "doc_id long, text string")
+    found = rows_by_id(set_join.link_similar(docs, words=4, percent=85))
+    assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {0: (1, 0), 1: (1, 1), 2: (1, 2), 3: (1, 3), 4: (1, 0)}
+
+
 def test_links_inside_a_large_family():
     """Variants of one made-up set, so that answers are derived from one another."""
     dice = random.Random(2)
